@@ -1,0 +1,21 @@
+"""Join helpers that broadcast only what is known to be small.
+
+Branches and departments are fixed reference tables and are always small.
+Any other side is broadcast only after a count proves it under a bound; larger
+sides use a shuffle join, and AQE may still turn it into a broadcast at run time.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Reference tables (sites, departments) hold a few dozen rows by design.
+REFERENCE_ROW_BOUND = 100_000
+
+
+def small(df: DataFrame, bound: int = REFERENCE_ROW_BOUND) -> DataFrame:
+    """Mark a reference table for broadcast after checking its row count."""
+    if df.limit(bound + 1).count() > bound:
+        return df
+    return F.broadcast(df)
