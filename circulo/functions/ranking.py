@@ -7,20 +7,19 @@ The helpers here avoid that:
 * :func:`top_k_per_group` filters ``row_number() <= k``; Spark plans a partial
   ``WindowGroupLimit`` before the shuffle, so each map task forwards at most
   ``k`` rows per group.
-* :func:`rank_within` and :func:`running_totals` range-partition on
-  ``(group, order)`` first. The range partitioner samples its bounds, so a hot
-  group is cut across several tasks. Each task numbers or sums its own slice,
-  and a small per-(slice, group) table supplies the offsets of earlier slices.
+* :func:`rank_within` and :func:`running_totals` cut each group into buckets
+  of its leading sort key (a day, an hour), so a hot group is spread over
+  many tasks. Each (group, bucket) is numbered or summed on its own, and a
+  small per-(group, bucket) table supplies the totals of earlier buckets.
+  The cut is a pure function of the row, so every recomputation agrees.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 ColumnLike = Column | str
 
@@ -57,10 +56,6 @@ def top_k_per_group(
     return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= F.lit(int(k)))
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     renamed = right.select(*[F.col(c).alias(f"__r_{c}") for c in right.columns])
     cond = None
@@ -68,97 +63,74 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
         term = left[k].eqNullSafe(renamed[f"__r_{k}"])
         cond = term if cond is None else cond & term
     joined = left.join(renamed, cond, "inner")
-    return joined.drop(*[f"__r_{k}" for k in keys]).select(
-        *left.columns, *[F.col(f"__r_{c}").alias(c) for c in right.columns if c not in keys]
-    )
+    return joined.select(*left.columns, *[F.col(f"__r_{c}").alias(c) for c in right.columns if c not in keys])
+
+
+def _earlier_buckets(group: Sequence[str], descending: bool) -> Window:
+    bucket_order = F.desc("__bucket") if descending else F.asc("__bucket")
+    return Window.partitionBy(*group).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def rank_within(
     df: DataFrame,
     group: Sequence[str],
     order: Sequence[ColumnLike],
+    bucket: Column,
+    descending: bool = False,
     name: str = "position",
-    partitions: int | None = None,
 ) -> DataFrame:
     """Number the rows of each group 1, 2, ... by ``order``, safe for hot groups.
 
-    ``order`` must make the order total (end it with a unique key), so the
-    numbering is the same on every recomputation.
+    ``bucket`` must be a coarsening of the first ``order`` key (for example the
+    day of a timestamp), sorted the same way (``descending`` when that key is
+    sorted descending). Rows are numbered within each (group, bucket), and a
+    per-(group, bucket) count table gives the number of the group's rows in
+    earlier buckets. ``order`` must be total (end with a unique key).
     """
-    n = partitions or _partitions(df)
     order_cols = _cols(order)
-    sliced = (
-        df.repartitionByRange(n, *[F.col(g) for g in group], *order_cols)
-        .sortWithinPartitions(*[F.col(g) for g in group], *order_cols)
-        .withColumn("__slice", F.spark_partition_id())
-        .withColumn("__row", F.monotonically_increasing_id())
+    keyed = df.withColumn("__bucket", bucket)
+    local = keyed.withColumn(
+        "__local", F.row_number().over(Window.partitionBy(*group, "__bucket").orderBy(*order_cols))
+    )
+    runs = keyed.groupBy(*group, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
+    runs = runs.select(
+        *group, "__bucket", F.coalesce(F.sum("__n").over(_earlier_buckets(group, descending)), F.lit(0)).alias("__before")
     )
-    runs = sliced.groupBy("__slice", *group).agg(
-        F.min("__row").alias("__first"), F.count(F.lit(1)).alias("__n")
+    ranked = _null_safe_join(local, runs, [*group, "__bucket"])
+    return ranked.withColumn(name, (F.col("__local") + F.col("__before")).cast("int")).drop(
+        "__bucket", "__local", "__before"
     )
-    before = Window.partitionBy(*group).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0)))
-    ranked = _null_safe_join(sliced, runs.drop("__n"), ["__slice", *group])
-    return ranked.withColumn(
-        name, (F.col("__row") - F.col("__first") + F.col("__before") + 1).cast("int")
-    ).drop("__slice", "__row", "__first", "__before")
 
 
 def running_totals(
     df: DataFrame,
     group: Sequence[str],
     order: Sequence[ColumnLike],
+    bucket: Column,
     values: dict[str, str],
-    partitions: int | None = None,
+    descending: bool = False,
 ) -> DataFrame:
-    """Add, for each ``out: value`` pair, the sum of ``value`` over the group's
+    """For each ``out: value`` pair, add the sum of ``value`` over the group's
     earlier rows in ``order`` (the row itself excluded), safe for hot groups.
 
-    ``value`` columns must be integral and non-null; ``order`` must be total.
+    ``bucket`` follows the same rule as in :func:`rank_within`; ``order`` must
+    be total and the values non-null.
     """
-    n = partitions or _partitions(df)
     order_cols = _cols(order)
-    sliced = (
-        df.repartitionByRange(n, *[F.col(g) for g in group], *order_cols)
-        .sortWithinPartitions(*[F.col(g) for g in group], *order_cols)
-    )
-    in_fields = sliced.schema.fields
-    out_schema = StructType(
-        list(in_fields)
-        + [StructField("__slice", LongType(), False)]
-        + [StructField(out, LongType(), False) for out in values]
-    )
-    group_list = list(group)
-    value_items = list(values.items())
-
-    def local_sums(batches):
-        from pyspark import TaskContext
-
-        slice_id = TaskContext.get().partitionId()
-        frames = [b for b in batches]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        keys = [pdf[g].fillna("\u0000__null__") if pdf[g].dtype == object else pdf[g] for g in group_list]
-        grouped = pdf.groupby(keys, sort=False, dropna=False)
-        for out, value in value_items:
-            v = pdf[value].astype("int64")
-            pdf[out] = (grouped[value].cumsum().astype("int64") - v).astype("int64")
-        pdf["__slice"] = slice_id
-        yield pdf[[f.name for f in out_schema.fields]]
-
-    local = sliced.mapInPandas(local_sums, out_schema)
-    totals = local.groupBy("__slice", *group).agg(
-        *[F.sum(value).alias(f"__t_{out}") for out, value in value_items]
+    keyed = df.withColumn("__bucket", bucket)
+    within = Window.partitionBy(*group, "__bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    local = keyed.select(
+        "*", *[F.coalesce(F.sum(v).over(within), F.lit(0)).alias(f"__l_{out}") for out, v in values.items()]
     )
-    before = Window.partitionBy(*group).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(
-        "__slice",
+    runs = keyed.groupBy(*group, "__bucket").agg(*[F.sum(v).alias(f"__t_{out}") for out, v in values.items()])
+    earlier = _earlier_buckets(group, descending)
+    runs = runs.select(
         *group,
-        *[F.coalesce(F.sum(f"__t_{out}").over(before), F.lit(0)).alias(f"__o_{out}") for out, _ in value_items],
+        "__bucket",
+        *[F.coalesce(F.sum(f"__t_{out}").over(earlier), F.lit(0)).alias(f"__b_{out}") for out in values],
     )
-    joined = _null_safe_join(local, totals, ["__slice", *group])
+    joined = _null_safe_join(local, runs, [*group, "__bucket"])
     return joined.select(
-        *[c for c in df.columns],
-        *[(F.col(out) + F.col(f"__o_{out}")).cast("long").alias(out) for out, _ in value_items],
+        *df.columns,
+        *[(F.col(f"__l_{out}") + F.col(f"__b_{out}")).cast("long").alias(out) for out in values],
     )

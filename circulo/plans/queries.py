@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from circulo.operators import reports
+from circulo.operators import accounts, dashboard, recommend, reports
 from circulo.sources.tables import read_tables
 
 
@@ -35,3 +35,117 @@ def fines_by_status(spark: SparkSession, path: str) -> DataFrame:
 
 def most_borrowed_books(spark: SparkSession, path: str) -> DataFrame:
     return reports.most_borrowed_books(read_tables(spark, path))
+
+
+# ---------------------------------------------------------------- dashboard
+
+
+def circulation_summary(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.circulation_summary(read_tables(spark, path))
+
+
+def circulation_summary_by_branch(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.circulation_summary_by_branch(read_tables(spark, path))
+
+
+def approx_circulation_summary(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.approx_circulation_summary(read_tables(spark, path))
+
+
+def most_active_students(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.most_active_students(read_tables(spark, path))
+
+
+def popular_books(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.popular_books(read_tables(spark, path))
+
+
+def peak_issue_hours(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.peak_issue_hours(read_tables(spark, path))
+
+
+def peak_issue_hours_of_day(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.peak_issue_hours_of_day(read_tables(spark, path))
+
+
+def fine_trends(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.fine_trends(read_tables(spark, path))
+
+
+def department_loans(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.department_loans(read_tables(spark, path))
+
+
+def defaulters(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.defaulters(read_tables(spark, path))
+
+
+def recent_daily_activity(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.recent_daily_activity(read_tables(spark, path))
+
+
+def top_active_borrowers(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.top_active_borrowers(read_tables(spark, path))
+
+
+def fine_report(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.fine_report(read_tables(spark, path))
+
+
+def analytics_dashboard(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.analytics_dashboard(read_tables(spark, path))
+
+
+def branch_analytics(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.branch_analytics(read_tables(spark, path))
+
+
+def department_list(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.department_list(read_tables(spark, path))
+
+
+def recent_activity(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.recent_activity(read_tables(spark, path))
+
+
+# ---------------------------------------------------------------- accounts and recommendations
+
+
+def borrowed_books(spark: SparkSession, path: str) -> DataFrame:
+    return accounts.borrowed_books(read_tables(spark, path))
+
+
+def borrow_allowance(spark: SparkSession, path: str) -> DataFrame:
+    return accounts.borrow_allowance(read_tables(spark, path))
+
+
+def loan_history(spark: SparkSession, path: str) -> DataFrame:
+    return accounts.loan_history(read_tables(spark, path))
+
+
+def student_fines(spark: SparkSession, path: str) -> DataFrame:
+    return accounts.student_fines(read_tables(spark, path))
+
+
+def outstanding_balance(spark: SparkSession, path: str) -> DataFrame:
+    return accounts.outstanding_balance(read_tables(spark, path))
+
+
+def latest_notifications(spark: SparkSession, path: str) -> DataFrame:
+    return accounts.latest_notifications(read_tables(spark, path))
+
+
+def category_affinity(spark: SparkSession, path: str) -> DataFrame:
+    return recommend.category_affinity(read_tables(spark, path))
+
+
+def book_availability(spark: SparkSession, path: str) -> DataFrame:
+    return recommend.book_availability(read_tables(spark, path))
+
+
+def book_popularity(spark: SparkSession, path: str) -> DataFrame:
+    return recommend.book_popularity(read_tables(spark, path))
+
+
+def recommendations(spark: SparkSession, path: str) -> DataFrame:
+    return recommend.recommendations(read_tables(spark, path))
