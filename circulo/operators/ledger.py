@@ -40,6 +40,7 @@ from circulo.operators.requests import (
 )
 from circulo.policy import DEFAULT_POLICY, Policy
 from circulo.sources.schemas import FINES, LOANS
+from circulo.sources.storage import materialize
 from circulo.sources.tables import Tables
 
 # ---------------------------------------------------------------- overdue refresh
@@ -331,7 +332,7 @@ def register_students(t: Tables, max_rounds: int = 64) -> DataFrame:
     regs = regs.join(clash_existing, "seq", "left").withColumn(
         "pre", F.coalesce("pre", F.when(F.col("clash"), F.lit("DUPLICATE")))
     ).drop("clash")
-    regs = regs.checkpoint(eager=True)
+    regs = materialize(regs, "registrations")
 
     undecided = regs.filter(F.col("pre").isNull()).select("seq", "ts", "uid", "email")
     accepted = None
@@ -346,11 +347,11 @@ def register_students(t: Tables, max_rounds: int = 64) -> DataFrame:
         ranked = undecided.join(first_uid, "uid").join(first_email, "email")
         me = F.struct("ts", "seq")
         new = ranked.filter((F.col("fu") == me) & (F.col("fe") == me)).select("seq", "ts", "uid", "email")
-        new = new.checkpoint(eager=True)
+        new = materialize(new, "registrations")
         if new.isEmpty():
             break
-        accepted = new if accepted is None else accepted.unionByName(new).checkpoint(eager=True)
-        undecided = undecided.join(new.select("seq"), "seq", "left_anti").checkpoint(eager=True)
+        accepted = new if accepted is None else materialize(accepted.unionByName(new), "registrations")
+        undecided = materialize(undecided.join(new.select("seq"), "seq", "left_anti"), "registrations")
         if undecided.isEmpty():
             break
     else:
