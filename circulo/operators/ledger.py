@@ -600,3 +600,100 @@ def audit_rows_to_log(audit: DataFrame) -> DataFrame:
         "created_at",
     )
 
+
+
+# ---------------------------------------------------------------- reference SQL
+
+# Leading and trailing Unicode white space, for engines whose \s is ASCII only.
+_TRIM = "regexp_replace({x}, '^[\\s\\x{{0B}}\\x{{85}}\\p{{Z}}]+|[\\s\\x{{0B}}\\x{{85}}\\p{{Z}}]+$', '', 'g')"
+
+
+def _t(x: str) -> str:
+    return _TRIM.format(x=x)
+
+
+def _uuid_sql(kind: str, key: str) -> str:
+    h = f"sha256(concat_ws('|', '{kind}', CAST({key} AS VARCHAR)))"
+    return (
+        f"substr({h}, 1, 8) || '-' || substr({h}, 9, 4) || '-' || substr({h}, 13, 4) || '-' || "
+        f"substr({h}, 17, 4) || '-' || substr({h}, 21, 12)"
+    )
+
+
+_LOOKUPS_SQL = f"""
+st AS (SELECT university_id, any_value(student_id) AS student_id, any_value(is_active) AS is_active,
+              any_value(role) AS role
+       FROM students GROUP BY university_id HAVING count(*) = 1),
+cp AS (SELECT qr_code_id, any_value(copy_id) AS copy_id, any_value(copy_status) AS copy_status
+       FROM book_copies GROUP BY qr_code_id HAVING count(*) = 1)
+"""
+
+ISSUE_LOANS_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM scans WHERE action = 'ISSUE'),
+{_LOOKUPS_SQL},
+h AS (SELECT student_id, count(*) AS n FROM loans
+      WHERE returned_at IS NULL AND transaction_status IN ('ISSUED','OVERDUE') GROUP BY student_id),
+x AS (
+  SELECT s.seq, s.ts,
+    CASE WHEN s.university_id IS NULL OR {_t('s.university_id')} = '' OR s.qr_code_id IS NULL
+              OR {_t('s.qr_code_id')} = '' OR length(s.qr_code_id) > 100
+              OR length(s.university_id) NOT BETWEEN 4 AND 30 THEN 'INVALID_REQUEST'
+         WHEN st.student_id IS NULL THEN 'STUDENT_NOT_FOUND'
+         WHEN NOT st.is_active THEN 'STUDENT_INACTIVE'
+         WHEN coalesce(h.n, 0) >= 3 THEN 'BORROW_LIMIT_REACHED'
+         WHEN cp.copy_id IS NULL THEN 'QR_CODE_NOT_FOUND'
+         WHEN cp.copy_status <> 'AVAILABLE' THEN 'COPY_NOT_AVAILABLE'
+         ELSE 'ISSUED' END AS status_code
+  FROM s LEFT JOIN st ON st.university_id = {_t('s.university_id')}
+  LEFT JOIN cp ON cp.qr_code_id = {_t('s.qr_code_id')}
+  LEFT JOIN h ON h.student_id = st.student_id)
+SELECT seq, status_code, status_code = 'ISSUED' AS success,
+       CASE WHEN status_code = 'ISSUED' THEN {_uuid_sql('loan', 'seq')} END AS transaction_id,
+       CASE WHEN status_code = 'ISSUED' THEN ts END AS issued_at,
+       CASE WHEN status_code = 'ISSUED' THEN ts + INTERVAL 14 DAYS END AS due_at
+FROM x
+"""
+
+RETURN_LOANS_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM scans WHERE action = 'RETURN'),
+{_LOOKUPS_SQL},
+held AS (SELECT student_id, copy_id, transaction_id, due_at,
+                row_number() OVER (PARTITION BY student_id, copy_id ORDER BY issued_at DESC, transaction_id DESC) AS r
+         FROM loans WHERE returned_at IS NULL AND transaction_status IN ('ISSUED','OVERDUE')),
+x AS (
+  SELECT s.seq, s.ts, hl.transaction_id, hl.due_at,
+    CASE WHEN s.university_id IS NULL OR {_t('s.university_id')} = '' OR s.qr_code_id IS NULL
+              OR {_t('s.qr_code_id')} = '' OR length(s.qr_code_id) > 100 THEN 'INVALID_REQUEST'
+         WHEN st.student_id IS NULL THEN 'STUDENT_NOT_FOUND'
+         WHEN cp.copy_id IS NULL THEN 'QR_CODE_NOT_FOUND'
+         WHEN hl.transaction_id IS NULL THEN 'NO_ACTIVE_ISSUE'
+         ELSE 'RETURNED' END AS status_code
+  FROM s LEFT JOIN st ON st.university_id = {_t('s.university_id')}
+  LEFT JOIN cp ON cp.qr_code_id = {_t('s.qr_code_id')}
+  LEFT JOIN held hl ON hl.student_id = st.student_id AND hl.copy_id = cp.copy_id AND hl.r = 1)
+SELECT seq, status_code, status_code = 'RETURNED' AS success,
+       CASE WHEN status_code = 'RETURNED' THEN transaction_id END AS transaction_id,
+       CASE WHEN status_code = 'RETURNED' THEN ts END AS returned_at,
+       CAST(CASE WHEN status_code = 'RETURNED' AND epoch_us(ts) > epoch_us(due_at)
+                 THEN 20 * ceil((epoch_us(ts) - epoch_us(due_at)) / 86400000000.0) ELSE 0 END AS DECIMAL(10,2))
+         AS fine_amount
+FROM x
+"""
+
+CLASSIFY_LOGINS_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM api_requests WHERE kind = 'LOGIN'),
+{_LOOKUPS_SQL},
+x AS (
+  SELECT s.seq, {_t('s.university_id')} AS university_id, st.student_id, st.role, st.is_active, s.password_ok,
+         (s.university_id IS NULL OR {_t('s.university_id')} = '' OR s.password_ok IS NULL) AS invalid
+  FROM s LEFT JOIN st ON st.university_id = {_t('s.university_id')})
+SELECT seq, university_id,
+  CASE WHEN invalid THEN 'INVALID_REQUEST' WHEN student_id IS NULL THEN 'INVALID_CREDENTIALS'
+       WHEN NOT password_ok THEN 'INVALID_CREDENTIALS' WHEN NOT is_active THEN 'STUDENT_INACTIVE'
+       ELSE 'AUTHENTICATED' END AS status_code,
+  NOT invalid AND student_id IS NOT NULL AND password_ok AND is_active AS success,
+  CASE WHEN invalid THEN NULL WHEN student_id IS NULL THEN 'Unknown university ID.'
+       WHEN NOT password_ok THEN 'Invalid password.' WHEN NOT is_active THEN 'Inactive account.' END AS reason,
+  CASE WHEN NOT invalid AND student_id IS NOT NULL THEN coalesce(role, 'Student') END AS role
+FROM x
+"""
