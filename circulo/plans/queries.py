@@ -9,7 +9,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from circulo.operators import accounts, dashboard, recommend, reports
+from circulo.operators import (
+    accounts,
+    dashboard,
+    ledger,
+    maintenance,
+    quality,
+    quota,
+    recommend,
+    replay,
+    reports,
+    requests,
+)
+from circulo.plans import jobs
+from circulo.sources.storage import run_folder
 from circulo.sources.tables import read_tables
 
 
@@ -149,3 +162,181 @@ def book_popularity(spark: SparkSession, path: str) -> DataFrame:
 
 def recommendations(spark: SparkSession, path: str) -> DataFrame:
     return recommend.recommendations(read_tables(spark, path))
+
+
+# ---------------------------------------------------------------- ledger jobs
+
+
+def refresh_overdue(spark: SparkSession, path: str) -> DataFrame:
+    return ledger.refresh_overdue(read_tables(spark, path))
+
+
+def issue_loans(spark: SparkSession, path: str) -> DataFrame:
+    return ledger.issue_loans(read_tables(spark, path)).drop("student_id", "copy_id")
+
+
+def return_loans(spark: SparkSession, path: str) -> DataFrame:
+    return ledger.return_loans(read_tables(spark, path)).drop("ts", "student_id", "copy_id")
+
+
+def assess_fines(spark: SparkSession, path: str) -> DataFrame:
+    return ledger.assess_fines_for_returns(read_tables(spark, path))
+
+
+def replay_scans(spark: SparkSession, path: str) -> DataFrame:
+    return replay.replay_scans(read_tables(spark, path))
+
+
+def settle_fines(spark: SparkSession, path: str) -> DataFrame:
+    return ledger.settle_fines(read_tables(spark, path)).select("seq", "fine_id", "success")
+
+
+def register_students(spark: SparkSession, path: str) -> DataFrame:
+    return ledger.register_students(read_tables(spark, path)).select("seq", "university_id", "status_code", "success")
+
+
+def apply_role_changes(spark: SparkSession, path: str) -> DataFrame:
+    return ledger.apply_role_changes(read_tables(spark, path)).select("seq", "university_id", "status_code", "success")
+
+
+def classify_logins(spark: SparkSession, path: str) -> DataFrame:
+    return ledger.classify_logins(read_tables(spark, path)).drop("ts")
+
+
+def stamp_updates(spark: SparkSession, path: str) -> DataFrame:
+    return ledger.stamp_updates(read_tables(spark, path))
+
+
+def derive_notifications(spark: SparkSession, path: str) -> DataFrame:
+    outcomes, _ = replay.replay_outcomes(read_tables(spark, path))
+    return ledger.derive_notifications(outcomes)
+
+
+def derive_audit_log(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    outcomes, _ = replay.replay_outcomes(t)
+    return (
+        ledger.scan_audit(outcomes)
+        .unionByName(ledger.login_audit(ledger.classify_logins(t)))
+        .unionByName(ledger.payment_audit(ledger.settle_fines(t)))
+        .unionByName(ledger.role_audit(ledger.apply_role_changes(t)))
+    )
+
+
+def request_quota(spark: SparkSession, path: str) -> DataFrame:
+    return quota.request_quota(read_tables(spark, path))
+
+
+def validate_requests(spark: SparkSession, path: str) -> DataFrame:
+    return requests.validate_requests(read_tables(spark, path))
+
+
+# ---------------------------------------------------------------- end-to-end jobs
+
+
+def process_scan_batch(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.process_scan_batch(read_tables(spark, path), run_folder(spark, "process_scan_batch"))
+
+
+def process_registrations(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.process_registrations(read_tables(spark, path), run_folder(spark, "process_registrations"))
+
+
+def process_logins(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.process_logins(read_tables(spark, path), run_folder(spark, "process_logins"))
+
+
+def process_fine_payments(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.process_fine_payments(read_tables(spark, path), run_folder(spark, "process_fine_payments"))
+
+
+def process_role_changes(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.process_role_changes(read_tables(spark, path), run_folder(spark, "process_role_changes"))
+
+
+def nightly_maintenance(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.nightly_maintenance(read_tables(spark, path), run_folder(spark, "nightly_maintenance"))
+
+
+def export_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.export_snapshot(read_tables(spark, path), run_folder(spark, "export_snapshot"))
+
+
+def ingest_library_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.ingest_library_snapshot(read_tables(spark, path), run_folder(spark, "ingest_library_snapshot"))
+
+
+def build_admin_dashboard(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.build_admin_dashboard(read_tables(spark, path), run_folder(spark, "build_admin_dashboard"))
+
+
+def build_recommendations(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.build_recommendations(read_tables(spark, path), run_folder(spark, "build_recommendations"))
+
+
+def data_quality_audit(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.data_quality_audit(read_tables(spark, path), run_folder(spark, "data_quality_audit"))
+
+
+def export_json(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.export_json(read_tables(spark, path), run_folder(spark, "export_json"))
+
+
+# ---------------------------------------------------------------- quality and maintenance
+
+
+def check_rows(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_rows(read_tables(spark, path))
+
+
+def check_columns(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_columns(read_tables(spark, path))
+
+
+def check_unique(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_unique(read_tables(spark, path))
+
+
+def check_references(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_references(read_tables(spark, path))
+
+
+def check_active_loans(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_active_loans(read_tables(spark, path))
+
+
+def check_copy_status(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_copy_status(read_tables(spark, path))
+
+
+def reconcile_fine_payments(spark: SparkSession, path: str) -> DataFrame:
+    return quality.reconcile_fine_payments(read_tables(spark, path))
+
+
+def check_ledger_permanence(spark: SparkSession, path: str) -> DataFrame:
+    """The loans as given against the loans after the overdue refresh writes them."""
+    t = read_tables(spark, path)
+    return quality.check_ledger_permanence(t.loans, ledger.refresh_overdue(t).drop("changed"))
+
+
+def archive_logs(spark: SparkSession, path: str) -> DataFrame:
+    archive, _, _ = maintenance.archive_logs(read_tables(spark, path))
+    return archive
+
+
+def seed_branches(spark: SparkSession, path: str) -> DataFrame:
+    return maintenance.seed_branches(read_tables(spark, path))
+
+
+def backfill_columns(spark: SparkSession, path: str) -> DataFrame:
+    return maintenance.backfill_columns(read_tables(spark, path))
+
+
+def cascade_changes(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    changed, report = maintenance.cascade_changes(t, maintenance.department_rekey_and_inactive_purge(t))
+    return maintenance.cascade_summary(t, changed, report)
+
+
+def load_tables(spark: SparkSession, path: str) -> DataFrame:
+    return maintenance.load_tables(spark, path)
