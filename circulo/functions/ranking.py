@@ -134,3 +134,22 @@ def running_totals(
         *df.columns,
         *[(F.col(f"__l_{out}") + F.col(f"__b_{out}")).cast("long").alias(out) for out in values],
     )
+
+
+def max_before(df: DataFrame, order_micros: Column, bucket: Column, value: str, name: str) -> DataFrame:
+    """Add ``name``: the largest ``value`` among rows whose ``order_micros`` is
+    strictly smaller (null when there is none).
+
+    Rows are cut into ``bucket``s of the order key (which must sort like it):
+    a window inside each bucket, plus the maxima of all earlier buckets from a
+    small per-bucket table, so no single task sees the whole frame.
+    """
+    keyed = df.withColumn("__bucket", bucket).withColumn("__order", order_micros)
+    inside = Window.partitionBy("__bucket").orderBy("__order").rangeBetween(Window.unboundedPreceding, -1)
+    local = keyed.withColumn("__local", F.max(value).over(inside))
+    per_bucket = keyed.groupBy("__bucket").agg(F.max(value).alias("__bmax"))
+    earlier = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.select("__bucket", F.max("__bmax").over(earlier).alias("__earlier"))
+    joined = _null_safe_join(local, per_bucket, ["__bucket"])
+    both = F.greatest(F.col("__local"), F.col("__earlier"))
+    return joined.withColumn(name, both).drop("__bucket", "__order", "__local", "__earlier")
