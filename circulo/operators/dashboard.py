@@ -563,3 +563,15 @@ SELECT row_number() OVER (ORDER BY created_at DESC, activity_log_id DESC)::INT A
        created_at, (SELECT count(DISTINCT activity_log_id) FROM activity_logs)::BIGINT AS total_count
 FROM d ORDER BY created_at DESC, activity_log_id DESC LIMIT 50
 """
+
+
+def approx_daily_borrowers(t: Tables) -> DataFrame:
+    """Loans per issue date with the number of distinct borrowers estimated.
+
+    Each day's borrowers are an HLL sketch: partial aggregation keeps a few
+    kilobytes per task and day, however many loans a day holds.
+    """
+    return t.loans.groupBy(F.to_date("issued_at").alias("issue_date")).agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("student_id", 12)).cast("long").alias("borrowers"),
+    )

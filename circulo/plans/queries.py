@@ -24,6 +24,7 @@ from circulo.operators import (
 from circulo.plans import jobs
 from circulo.sources.storage import run_folder
 from circulo.sources.tables import read_tables
+from circulo.streaming import circulation, feeds
 
 
 def overdue_books(spark: SparkSession, path: str) -> DataFrame:
@@ -340,3 +341,30 @@ def cascade_changes(spark: SparkSession, path: str) -> DataFrame:
 
 def load_tables(spark: SparkSession, path: str) -> DataFrame:
     return maintenance.load_tables(spark, path)
+
+
+def approx_daily_borrowers(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.approx_daily_borrowers(read_tables(spark, path))
+
+
+# ---------------------------------------------------------------- continuous jobs, run to the end of their feeds
+
+
+def stream_circulation(spark: SparkSession, path: str) -> DataFrame:
+    return circulation.stream_circulation(spark, path, run_folder(spark, "stream_circulation"))
+
+
+def stream_activity_logs(spark: SparkSession, path: str) -> DataFrame:
+    return feeds.stream_activity_logs(spark, path, run_folder(spark, "stream_activity_logs"))
+
+
+def stream_daily_transactions(spark: SparkSession, path: str) -> DataFrame:
+    return feeds.stream_daily_transactions(spark, path, run_folder(spark, "stream_daily_transactions"))
+
+
+def stream_scan_counts(spark: SparkSession, path: str) -> DataFrame:
+    return feeds.stream_scan_counts(spark, path, run_folder(spark, "stream_scan_counts"))
+
+
+def stream_request_quota(spark: SparkSession, path: str) -> DataFrame:
+    return feeds.stream_request_quota(spark, path, run_folder(spark, "stream_request_quota"))
