@@ -52,12 +52,13 @@ def _copies_in_scope(t: Tables, branch_code: str | None) -> DataFrame:
 # ---------------------------------------------------------------- headline figures
 
 
-def _fine_weights(t: Tables) -> DataFrame:
+def _fine_weights(t: Tables, dedupe_fines: bool = False) -> DataFrame:
     """Per loan: how many joined rows its fines and payments make, and their money.
 
     Joining copies -> loans -> fines -> payments repeats a loan once per payment
     of its fine. Instead of materialising that fan-out, each fine contributes a
-    weight ``max(payments, 1)`` and its sums, aggregated per loan.
+    weight ``max(payments, 1)`` and its sums, aggregated per loan. With
+    ``dedupe_fines`` every fine and loan counts once, however many payments it has.
     """
     payments = t.fine_payments.groupBy("fine_id").agg(
         F.count(F.lit(1)).alias("n_payments"), F.sum("amount_paid").alias("paid")
@@ -65,7 +66,7 @@ def _fine_weights(t: Tables) -> DataFrame:
     per_fine = t.fines.select("fine_id", "transaction_id", "amount", "fine_status").join(
         payments, "fine_id", "left"
     )
-    weight = F.greatest(F.coalesce(F.col("n_payments"), F.lit(0)), F.lit(1))
+    weight = F.lit(1) if dedupe_fines else F.greatest(F.coalesce(F.col("n_payments"), F.lit(0)), F.lit(1))
     return per_fine.groupBy("transaction_id").agg(
         F.sum(weight).alias("rows"),
         F.sum(F.when(F.col("fine_status") != "PAID", F.col("amount") * weight)).alias("outstanding"),
@@ -73,15 +74,15 @@ def _fine_weights(t: Tables) -> DataFrame:
     )
 
 
-def _summary_rows(t: Tables, copies: DataFrame) -> DataFrame:
+def _summary_rows(t: Tables, copies: DataFrame, dedupe_fines: bool = False) -> DataFrame:
     loans = t.loans.select(
         "transaction_id", "student_id", "copy_id", "transaction_status", "due_at", "returned_at"
-    ).join(_fine_weights(t), "transaction_id", "left")
+    ).join(_fine_weights(t, dedupe_fines), "transaction_id", "left")
     return copies.select("copy_id", "copy_status", "branch_id").join(loans, "copy_id", "left")
 
 
-def _summary_measures(as_of: Column, approximate: bool = False) -> list[Column]:
-    weight = F.coalesce(F.col("rows"), F.lit(1))
+def _summary_measures(as_of: Column, approximate: bool = False, dedupe_fines: bool = False) -> list[Column]:
+    weight = F.lit(1) if dedupe_fines else F.coalesce(F.col("rows"), F.lit(1))
     held_student = F.when(is_held(), F.col("student_id"))
     available_copy = F.when(F.col("copy_status") == "AVAILABLE", F.col("copy_id"))
     if approximate:
@@ -119,11 +120,18 @@ SUMMARY_FIGURES = [
 
 
 def circulation_summary(
-    t: Tables, as_of: datetime | str | None = None, branch_code: str | None = None
+    t: Tables,
+    as_of: datetime | str | None = None,
+    branch_code: str | None = None,
+    dedupe_fines: bool = False,
 ) -> DataFrame:
-    """The six headline figures for the library, or for one branch's copies."""
-    rows = _summary_rows(t, _copies_in_scope(t, branch_code))
-    return rows.agg(*_summary_measures(timestamp(as_of)))
+    """The six headline figures for the library, or for one branch's copies.
+
+    By default a loan whose fine has several payments counts once per payment
+    (the figures come from one joined table); ``dedupe_fines`` counts it once.
+    """
+    rows = _summary_rows(t, _copies_in_scope(t, branch_code), dedupe_fines)
+    return rows.agg(*_summary_measures(timestamp(as_of), dedupe_fines=dedupe_fines))
 
 
 def approx_circulation_summary(
