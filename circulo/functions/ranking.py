@@ -153,3 +153,30 @@ def max_before(df: DataFrame, order_micros: Column, bucket: Column, value: str,
     joined = _null_safe_join(local, per_bucket, ["__bucket"])
     both = F.greatest(F.col("__local"), F.col("__earlier"))
     return joined.withColumn(name, both).drop("__bucket", "__order", "__local", "__earlier")
+
+
+def latest_before(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[ColumnLike],
+    bucket: Column,
+    value: Column,
+    name: str,
+) -> DataFrame:
+    """Add ``name``: the largest non-null ``value`` (a struct that starts with the
+    order keys, so largest means latest) among the group's earlier rows.
+
+    Same bucket rule as :func:`rank_within`: a window inside each (group,
+    bucket), and the maxima of earlier buckets from a small per-bucket table.
+    """
+    order_cols = _cols(order)
+    keyed = df.withColumn("__bucket", bucket).withColumn("__value", value)
+    inside = Window.partitionBy(*group, "__bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    local = keyed.withColumn("__local", F.max("__value").over(inside))
+    runs = keyed.groupBy(*group, "__bucket").agg(F.max("__value").alias("__bmax"))
+    runs = runs.select(*group, "__bucket", F.max("__bmax").over(_earlier_buckets(group, False)).alias("__earlier"))
+    joined = _null_safe_join(local, runs, [*group, "__bucket"])
+    latest = F.when(F.col("__local").isNull(), F.col("__earlier")).when(
+        F.col("__earlier").isNull(), F.col("__local")
+    ).otherwise(F.greatest("__local", "__earlier"))
+    return joined.withColumn(name, latest).drop("__bucket", "__value", "__local", "__earlier")
