@@ -15,7 +15,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from circulo.functions.common import is_held, is_unreturned_past_due, timestamp, total
+from circulo.functions.common import (
+    is_held,
+    is_held_past_due,
+    is_unreturned_past_due,
+    started_days_late,
+    timestamp,
+    total,
+)
+from circulo.policy import DEFAULT_POLICY
 from circulo.sources.tables import Tables
 
 
@@ -117,15 +125,6 @@ FROM fines GROUP BY fine_status
 """
 
 
-def loans_with_books(t: Tables) -> DataFrame:
-    """Every loan whose copy and book exist, with the book's key fields."""
-    return (
-        t.loans.select("transaction_id", "student_id", "copy_id")
-        .join(t.book_copies.select("copy_id", "book_id", "branch_id"), "copy_id")
-        .join(t.books.select("book_id", "title", "author", "category"), "book_id")
-    )
-
-
 def most_borrowed_books(t: Tables) -> DataFrame:
     """All loans ever made per (title, author); books sharing both are merged.
 
@@ -150,3 +149,84 @@ SELECT b.title, b.author, count(*)::BIGINT AS borrow_count
 FROM loans l JOIN book_copies c ON c.copy_id = l.copy_id JOIN books b ON b.book_id = c.book_id
 GROUP BY b.title, b.author
 """
+
+
+def overdue_aging(t: Tables, as_of: datetime | str | None = None, fine_per_day=None) -> DataFrame:
+    """Each student's active past-due loans bucketed by days late, with the fine owed if returned now.
+
+    Days late are started days (one microsecond late is one day), as a return
+    would be charged. Buckets: 1-7, 8-30 and over 30 days. Students without a
+    past-due active loan are absent.
+    """
+    now = timestamp(as_of)
+    per_day = DEFAULT_POLICY.fine_per_day if fine_per_day is None else fine_per_day
+    late = t.loans.filter(is_held_past_due(now)).select(
+        "student_id", started_days_late(F.col("due_at"), now).alias("days")
+    )
+    per_student = late.groupBy("student_id").agg(
+        F.count_if(F.col("days") <= 7).alias("late_1_7"),
+        F.count_if(F.col("days").between(8, 30)).alias("late_8_30"),
+        F.count_if(F.col("days") > 30).alias("late_over_30"),
+        total(F.sum(F.col("days")) * F.lit(per_day)).alias("fines_if_returned_now"),
+    )
+    return per_student.join(t.students.select("student_id", "university_id"), "student_id").select(
+        "student_id", "university_id", "late_1_7", "late_8_30", "late_over_30", "fines_if_returned_now"
+    )
+
+
+OVERDUE_AGING_SQL = """
+WITH l AS (
+  SELECT student_id,
+         CAST(ceil((epoch_us(TIMESTAMPTZ '2025-03-01 00:00:00+00') - epoch_us(due_at)) / 86400000000.0) AS BIGINT) AS days
+  FROM loans
+  WHERE returned_at IS NULL AND transaction_status IN ('ISSUED','OVERDUE')
+    AND due_at < TIMESTAMPTZ '2025-03-01 00:00:00+00')
+SELECT s.student_id, s.university_id,
+       count(*) FILTER (WHERE days <= 7)::BIGINT AS late_1_7,
+       count(*) FILTER (WHERE days BETWEEN 8 AND 30)::BIGINT AS late_8_30,
+       count(*) FILTER (WHERE days > 30)::BIGINT AS late_over_30,
+       CAST(sum(days) * 20 AS DECIMAL(20,2)) AS fines_if_returned_now
+FROM l JOIN students s ON s.student_id = l.student_id
+GROUP BY s.student_id, s.university_id
+"""
+
+
+def copy_turnover(t: Tables, as_of: datetime | str | None = None) -> DataFrame:
+    """Per copy: loans made, days spent on loan up to ``as_of``, and the latest issue.
+
+    Copies that were never lent show 0 loans, so idle stock stands out. A loan
+    still open counts until ``as_of``; time on loan is in fractional days.
+    """
+    now = timestamp(as_of)
+    until = F.least(F.coalesce(F.col("returned_at"), now), now)
+    seconds = F.greatest(F.unix_micros(until) - F.unix_micros("issued_at"), F.lit(0)) / F.lit(86_400_000_000)
+    per_copy = t.loans.filter(F.col("issued_at") <= now).groupBy("copy_id").agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.round(F.sum(seconds), 3).alias("days_on_loan"),
+        F.max("issued_at").alias("last_issued_at"),
+    )
+    return t.book_copies.select("copy_id", "book_id", "branch_id", "copy_status").join(
+        per_copy, "copy_id", "left"
+    ).select(
+        "copy_id",
+        "book_id",
+        "branch_id",
+        "copy_status",
+        F.coalesce("loans", F.lit(0)).cast("long").alias("loans"),
+        F.coalesce("days_on_loan", F.lit(0.0)).cast("double").alias("days_on_loan"),
+        "last_issued_at",
+    )
+
+
+COPY_TURNOVER_SQL = """
+WITH per_copy AS (
+  SELECT copy_id, count(*)::BIGINT AS loans,
+         round(sum(greatest(epoch_us(least(coalesce(returned_at, TIMESTAMPTZ '2025-03-01 00:00:00+00'),
+                                          TIMESTAMPTZ '2025-03-01 00:00:00+00')) - epoch_us(issued_at), 0))
+               / 86400000000.0, 3) AS days_on_loan,
+         max(issued_at) AS last_issued_at
+  FROM loans WHERE issued_at <= TIMESTAMPTZ '2025-03-01 00:00:00+00' GROUP BY copy_id)
+SELECT c.copy_id, c.book_id, c.branch_id, c.copy_status, coalesce(p.loans, 0)::BIGINT AS loans,
+       CAST(coalesce(p.days_on_loan, 0) AS DOUBLE) AS days_on_loan, p.last_issued_at
+FROM book_copies c LEFT JOIN per_copy p ON p.copy_id = c.copy_id
+"""

@@ -368,3 +368,11 @@ def stream_scan_counts(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_request_quota(spark: SparkSession, path: str) -> DataFrame:
     return feeds.stream_request_quota(spark, path, run_folder(spark, "stream_request_quota"))
+
+
+def overdue_aging(spark: SparkSession, path: str) -> DataFrame:
+    return reports.overdue_aging(read_tables(spark, path))
+
+
+def copy_turnover(spark: SparkSession, path: str) -> DataFrame:
+    return reports.copy_turnover(read_tables(spark, path))

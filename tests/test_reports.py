@@ -11,6 +11,8 @@ CASES = [
     (reports.branch_inventory, reports.BRANCH_INVENTORY_SQL),
     (reports.fines_by_status, reports.FINES_BY_STATUS_SQL),
     (reports.most_borrowed_books, reports.MOST_BORROWED_BOOKS_SQL),
+    (reports.overdue_aging, reports.OVERDUE_AGING_SQL),
+    (reports.copy_turnover, reports.COPY_TURNOVER_SQL),
 ]
 
 
