@@ -21,7 +21,6 @@ from circulo.functions.common import (
     is_held_past_due,
     timestamp,
     total,
-    trim_unicode,
 )
 from circulo.functions.ranking import number_all, top_k, top_k_per_group
 from circulo.operators.reports import active_loan_counts, fines_by_status

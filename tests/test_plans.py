@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from circulo.operators import accounts, ledger, maintenance
+from circulo.operators import accounts, maintenance
 from circulo.operators.replay import OUTCOME_COLUMNS, replay_scans
 from circulo.plans import jobs
 from circulo.sources.tables import read_tables
