@@ -30,8 +30,10 @@ from circulo.functions.common import (
 )
 from circulo.operators.requests import (
     INVALID,
+    ISSUE_ENDPOINT,
     LOGIN_ENDPOINT,
     PAYMENT_ENDPOINT,
+    RETURN_ENDPOINT,
     ROLE_ENDPOINT,
     api_rule_breaks,
     once,
@@ -533,7 +535,7 @@ def scan_audit(outcomes: DataFrame) -> DataFrame:
         F.coalesce("role", F.lit("Student")).alias("actor_role"),
         F.when(issue, F.lit("BOOK_ISSUE")).otherwise(F.lit("BOOK_RETURN")).alias("action_type"),
         F.when(F.col("success"), F.lit("SUCCESS")).otherwise(F.lit("FAILED")).alias("action_status"),
-        F.when(issue, F.lit("/api/transactions/issue")).otherwise(F.lit("/api/transactions/return")).alias("endpoint"),
+        F.when(issue, F.lit(ISSUE_ENDPOINT)).otherwise(F.lit(RETURN_ENDPOINT)).alias("endpoint"),
         F.when(F.col("success"), F.lit(None).cast("string")).otherwise(reason).alias("failure_reason"),
         F.col("ts").alias("created_at"),
     )

@@ -151,7 +151,7 @@ def unique_copies(t: Tables) -> DataFrame:
 
 
 def resolved_scans(t: Tables, actions: tuple[str, ...] = ("ISSUE", "RETURN")) -> DataFrame:
-    """Distinct scans with their field verdict and resolved student and copy.
+    """Distinct scans with their field-rule result and resolved student and copy.
 
     Columns: seq, ts, action, uid (trimmed), qr (trimmed), invalid, student_id,
     is_active, role, copy_id, copy_status. Unknown keys resolve to null.
