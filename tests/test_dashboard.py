@@ -74,3 +74,35 @@ def test_dashboard_has_nine_sections_in_order(spark, sf001):
     t = read_tables(spark, sf001)
     rows = rows_of_spark(d.analytics_dashboard(t).groupBy("section").count())
     assert len(rows) == 9
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd", "sf001"])
+def test_daily_borrower_estimates_are_exact_when_small(spark, request, which):
+    path = request.getfixturevalue(which)
+    t = read_tables(spark, path)
+    got = {r["issue_date"]: (r["loans"], r["borrowers"]) for r in d.approx_daily_borrowers(t).collect()}
+    exact = (
+        t.loans.groupBy(F.to_date("issued_at").alias("issue_date"))
+        .agg(F.count(F.lit(1)).alias("loans"), F.countDistinct("student_id").alias("borrowers"))
+        .collect()
+    )
+    assert len(got) == len(exact)
+    for r in exact:
+        loans, borrowers = got[r["issue_date"]]
+        assert loans == r["loans"]
+        if r["borrowers"] < 100:
+            assert borrowers == r["borrowers"]
+        else:
+            assert abs(borrowers - r["borrowers"]) <= 0.05 * r["borrowers"]
+
+
+def test_branch_estimates_are_exact_when_small(spark, sf001):
+    t = read_tables(spark, sf001)
+    for code in [r[0] for r in t.branches.select("branch_code").collect()]:
+        exact = d.circulation_summary(t, branch_code=code).first()
+        approx = d.approx_circulation_summary(t, branch_code=code).first()
+        for name in ("active_borrowers", "active_inventory"):
+            if exact[name] < 100:
+                assert approx[name] == exact[name], (code, name)
+            else:
+                assert abs(approx[name] - exact[name]) <= 0.05 * exact[name]
