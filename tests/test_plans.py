@@ -193,3 +193,16 @@ def test_load_tables_rejects_a_wrong_type(spark, sf0001):
     report = {r["table_name"]: r for r in maintenance.load_tables(spark, sf0001).collect()}
     assert report["loans"]["row_count"] == read_tables(spark, sf0001).loans.count()
     assert len(report) == 12
+
+
+def test_second_ingest_only_quarantines_broken_references(spark, odd):
+    first_out, second_out = fresh(), fresh()
+    jobs.ingest_library_snapshot(read_tables(spark, odd), first_out)
+    clean = read_tables(spark, f"{first_out}/tables")
+    report = jobs.ingest_library_snapshot(clean, second_out).collect()
+    for r in report:
+        assert r["repeats_dropped"] == 0
+        assert r["rows_read"] == r["rows_quarantined"] + r["rows_written"]
+        if r["rows_quarantined"]:
+            rules = spark.read.parquet(f"{second_out}/quarantine/{r['table_name']}").select(F.explode("rules")).collect()
+            assert all(x[0].endswith("_reference") for x in rules), r["table_name"]
