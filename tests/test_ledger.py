@@ -126,3 +126,35 @@ def test_fine_boundaries(spark):
     )
     fines = [r[0] for r in df.select(L.fine_for(F.col("due"), F.col("ts"), L.DEFAULT_POLICY)).collect()]
     assert [str(f) for f in fines] == ["0.00", "20.00", "20.00", "40.00", "0.00"]
+
+
+def test_request_audit_rows(spark, odd):
+    t = read_tables(spark, odd)
+    logins = {r["seq"]: r for r in L.classify_logins(t).collect()}
+    for a in L.login_audit(L.classify_logins(t)).collect():
+        o = logins[a["seq"]]
+        assert o["status_code"] != "INVALID_REQUEST"
+        assert a["actor_role"] == "Student" and a["endpoint"] == "/api/auth/login"
+        assert a["action_status"] == ("SUCCESS" if o["success"] else "FAILED")
+        assert a["failure_reason"] == o["reason"]
+        assert (a["actor_university_id"] is None) == (o["reason"] == "Unknown university ID.")
+    assert len([o for o in logins.values() if o["status_code"] != "INVALID_REQUEST"]) == L.login_audit(
+        L.classify_logins(t)
+    ).count()
+
+    payments = L.settle_fines(t)
+    for a in L.payment_audit(payments).collect():
+        if a["action_status"] == "SUCCESS":
+            assert a["failure_reason"] is None and a["actor_role"] != "Unknown"
+        else:
+            assert a["action_status"] == "FAILURE" and a["actor_role"] == "Unknown"
+            assert a["failure_reason"] == "Fine not found or already paid"
+    assert L.payment_audit(payments).count() == payments.filter(~F.col("invalid")).count()
+
+    changes = L.apply_role_changes(t)
+    codes = {r["seq"]: r["status_code"] for r in changes.collect()}
+    for a in L.role_audit(changes).collect():
+        assert codes[a["seq"]] in ("UPDATED", "NOT_FOUND")
+        assert a["action_status"] == ("SUCCESS" if codes[a["seq"]] == "UPDATED" else "FAILURE")
+        assert a["failure_reason"] == (None if codes[a["seq"]] == "UPDATED" else "User not found")
+        assert a["endpoint"] == "/api/admin/roles"
