@@ -158,3 +158,11 @@ def test_request_audit_rows(spark, odd):
         assert a["action_status"] == ("SUCCESS" if codes[a["seq"]] == "UPDATED" else "FAILURE")
         assert a["failure_reason"] == (None if codes[a["seq"]] == "UPDATED" else "User not found")
         assert a["endpoint"] == "/api/admin/roles"
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_request_quota_matches_sql(spark, request, which):
+    from circulo.operators import quota
+
+    path = request.getfixturevalue(which)
+    assert_same(quota.request_quota(read_tables(spark, path)), path, quota.REQUEST_QUOTA_SQL)
