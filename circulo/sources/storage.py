@@ -40,3 +40,29 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+class Scratch:
+    """Named intermediate tables of one run, in a fresh folder of its own.
+
+    ``write`` computes a table once and continues from the written copy;
+    ``drop`` removes tables that no later step reads. The tables behind a
+    returned (still lazy) DataFrame stay.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self._spark = spark
+        self._folder = run_folder(spark, job)
+        self._paths: dict[str, str] = {}
+
+    def write(self, df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
+        path = f"{self._folder}/{name}"
+        df.write.option("compression", compression).parquet(path)
+        self._paths[name] = path
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        conf = self._spark._jsparkSession.sessionState().newHadoopConf()
+        for name in names:
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(self._paths.pop(name))
+            path.getFileSystem(conf).delete(path, True)
