@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from circulo.llm.shingles import byte_codes, span_codes, text_bytes
 
 VOCABULARY = "piece_bpe_32k.model"
-MAX_PRE_TOKEN = 4096
+MAX_PRE_TOKEN = 512
 BYTE_COST = 10.0
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SLOTS = 20
@@ -154,25 +154,33 @@ class PieceModel:
         return into
 
     def n_best(self, text: bytes, n: int) -> list[tuple[float, tuple[int, ...]]]:
-        """The ``n`` best segmentations (score, piece ids), best first; ties by piece ids.
+        """The ``n`` best segmentations (score, piece ids), best first.
 
         The forward scores are the exact cost of what is left of a partial path,
-        so the A* search from the end pops complete paths in order of score.
+        so the A* search from the end pops complete paths in order of score. Of
+        paths with equal scores the one closest to completion goes first;
+        otherwise a long run of one character would open all its ties.
         """
         into = self.edges(text)
         forward = [0.0]
         for end in range(1, len(text) + 1):
             forward.append(max(forward[start] + score for start, _, score in into[end]))
-        agenda = [(-forward[-1], (), len(text), 0.0)]
+        agenda: list[tuple] = [(0.0, len(text), 0, 0.0, ())]
         found: list[tuple[float, tuple[int, ...]]] = []
+        pushed = 0
         while agenda and len(found) < n:
-            _, path, at, behind = heapq.heappop(agenda)
+            _, at, _, behind, path = heapq.heappop(agenda)
             if at == 0:
-                found.append((behind, path))
+                pieces = []
+                while path:
+                    piece, path = path
+                    pieces.append(piece)
+                found.append((behind, tuple(pieces)))
                 continue
             for start, piece, score in into[at]:
-                total = behind + score
-                heapq.heappush(agenda, (-(forward[start] + total), (piece, *path), start, total))
+                total, pushed = behind + score, pushed + 1
+                loss = round(forward[-1] - forward[start] - total, 6)
+                heapq.heappush(agenda, (loss, start, pushed, total, (piece, path)))
         return found
 
 

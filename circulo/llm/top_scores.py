@@ -1,13 +1,12 @@
 """Exact top-k inner products from an impact-ordered index, score at a time.
 
-Components are scaled to integers. A block of vectors is indexed per dimension:
-its rows in order of their value, cut into segments of equal quantised value.
-For a query, a segment's impact is the most that it can add to a score above
-the dimension's least contribution. Segments are processed by descending
-impact. What a vector has not yet been credited with is bounded by the
-impact reached times its dimensions still open, which bounds its score from both
-sides. The scan ends only when these bounds prove that few vectors can
-still be among the best; those are scored exactly.
+Components are scaled to integers, and every posting (vector, dimension) is
+split by quantised impact: the leading bits of its value above the dimension's
+least, then the next bits, and so on. A segment holds one such slice of all
+postings of a block. Segments are processed by descending impact, each for many queries
+at once as one matrix product. What the later segments can still add is bounded
+on both sides, so a query stops only when these bounds prove that few vectors
+can be among its best; those are scored exactly.
 
 The queries of a block meet the vectors of a block in one task; both have a
 bounded size, and each task returns at most ``k`` rows per query.
@@ -20,8 +19,6 @@ of their own.
 
 from __future__ import annotations
 
-from functools import cached_property
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -30,67 +27,57 @@ from pyspark.sql import functions as F
 SCALE = 1024
 VECTOR_ROWS = 1 << 16
 QUERY_ROWS = 1 << 9
-LEVELS = 16
-STAGES = 24
-ENOUGH = 8
+QUERIES_AT_ONCE = 64
+SEGMENT_BITS = 4
+FEW = 64
 
 
 class ImpactIndex:
-    """Vectors (one integer row each) by dimension and quantised value."""
+    """Vectors (one integer row each) as segments of descending impact."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        self.order = np.argsort(vectors, axis=0, kind="stable").T.astype(np.int32)
-        self.low, self.high = vectors.min(0), vectors.max(0)
-        self.step = np.maximum((self.high - self.low) // LEVELS + 1, 1)
-        levels = (vectors - self.low) // self.step
-        self.bounds = np.stack([np.searchsorted(np.sort(level), np.arange(LEVELS + 1)) for level in levels.T])
-
-    @cached_property
-    def _edges(self) -> np.ndarray:
-        """Least value of every segment and, last, one past the greatest."""
-        return self.low[:, None] + self.step[:, None] * np.arange(LEVELS + 1)
-
-    def _segments(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Most and least that each (dimension, level) adds above the dimension's least contribution."""
-        ends = np.stack([query[:, None] * self._edges[:, :-1], query[:, None] * (self._edges[:, 1:] - 1)])
-        base = ends.min(0).min(1, keepdims=True)
-        return ends.max(0) - base, ends.min(0) - base
-
-    def _possible(self, query: np.ndarray, k: int) -> np.ndarray:
-        """Rows that the processed segments do not rule out."""
-        most, least = self._segments(query)
-        most[query == 0] = 0
-        ranked = np.argsort(-most, axis=None, kind="stable")
-        ranked = ranked[most.ravel()[ranked] > 0]
-        open_dimensions = int((query != 0).sum())
-        upper, lower = np.zeros(len(self.ids), np.int64), np.zeros(len(self.ids), np.int64)
-        seen = np.zeros(len(self.ids), np.int32)
-        for stage in np.array_split(ranked, STAGES):
-            for dimension, level in zip(*np.divmod(stage, LEVELS), strict=True):
-                begin, end = self.bounds[dimension, level : level + 2]
-                rows = self.order[dimension, begin:end]
-                upper[rows] += most[dimension, level]
-                lower[rows] += least[dimension, level]
-                seen[rows] += 1
-            reached = most.ravel()[stage[-1]] if len(stage) else 0
-            floor = np.partition(lower, -k)[-k]
-            possible = np.flatnonzero(upper + reached * (open_dimensions - seen) >= floor)
-            if len(possible) <= ENOUGH * k:
+        self.low = vectors.min(0)
+        above = vectors - self.low
+        left = int(above.max()).bit_length()
+        self.segments: list[tuple[int, np.ndarray]] = []
+        while left > 0:
+            shift = max(left - SEGMENT_BITS, 0)
+            self.segments.append((shift, ((above >> shift) & ((1 << (left - shift)) - 1)).astype(np.float64).T))
+            left = shift
+
+    def _possible(self, queries: np.ndarray, k: int) -> list[np.ndarray]:
+        """Per query, the rows that the processed segments do not rule out."""
+        found = [np.arange(len(self.ids))] * len(queries)
+        if len(self.ids) <= FEW * k:
+            return found
+        scores = np.repeat((queries @ self.low).astype(np.float64)[:, None], len(self.ids), axis=1)
+        open_queries = np.arange(len(queries))
+        for shift, segment in self.segments:
+            own = queries[open_queries].astype(np.float64)
+            scores += (own @ segment) * float(1 << shift)
+            # Bits still to come add between these two amounts to any vector's score.
+            least, most = (np.minimum(own, 0).sum(1) * ((1 << shift) - 1), np.maximum(own, 0).sum(1) * ((1 << shift) - 1))
+            floors = np.partition(scores, -k, axis=1)[:, -k] + least - most
+            going_on = np.ones(len(open_queries), bool)
+            for i, query in enumerate(open_queries):
+                found[query] = np.flatnonzero(scores[i] >= floors[i] - abs(floors[i]) * 1e-12)
+                going_on[i] = len(found[query]) > FEW * k
+            if not going_on.any():
                 break
-        return possible
+            open_queries, scores = open_queries[going_on], scores[going_on]
+        return found
 
-    def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and exact scores of the ``k`` best vectors other than the query's own."""
-        own = int((self.ids == query_id).sum())
-        if len(self.ids) > (k + own) * ENOUGH:
-            rows = self._possible(query, k + own)
-        else:
-            rows = np.arange(len(self.ids))
-        rows = rows[self.ids[rows] != query_id]
-        scores = self.vectors[rows] @ query
-        best = np.lexsort((self.ids[rows], -scores))[:k]
-        return self.ids[rows[best]], scores[best]
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Ids and exact scores of each query's ``k`` best vectors other than its own."""
+        own = max((int((self.ids == q).sum()) for q in query_ids), default=0)
+        results = []
+        for query_id, query, rows in zip(query_ids, queries, self._possible(queries, k + own), strict=True):
+            rows = rows[self.ids[rows] != query_id]
+            scores = self.vectors[rows] @ query
+            best = np.lexsort((self.ids[rows], -scores))[:k]
+            results.append((self.ids[rows[best]], scores[best]))
+        return results
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -108,9 +95,11 @@ def _search_block(k: int):
         if vectors.num_rows and queries.num_rows:
             width = max(max(t["vector"].combine_chunks().value_lengths().to_numpy()) for t in (vectors, queries))
             index = ImpactIndex(vectors["vec_id"].to_numpy(), _matrix(vectors["vector"], width))
-            for query_id, query in zip(queries["vec_id"].to_numpy(), _matrix(queries["vector"], width), strict=True):
-                ids, scores = index.search(query_id, query, k)
-                found.append((np.full(len(ids), query_id), ids, scores))
+            query_ids, rows = queries["vec_id"].to_numpy(), _matrix(queries["vector"], width)
+            for at in range(0, len(rows), QUERIES_AT_ONCE):
+                part = slice(at, at + QUERIES_AT_ONCE)
+                for query_id, (ids, scores) in zip(query_ids[part], index.search(query_ids[part], rows[part], k), strict=True):
+                    found.append((np.full(len(ids), query_id), ids, scores))
         columns = [np.concatenate([f[i] for f in found] or [np.empty(0)]).astype(np.int64) for i in range(3)]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)))
 
