@@ -25,6 +25,7 @@ from circulo.llm.pieces import Forward, PieceModel, PreTokens, load_model, per_t
 from circulo.llm.shingles import small_batches
 
 N_BEST = 3
+BATCH_BYTES = 1 << 23
 _EDIT = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("pieces", pa.list_(pa.int32()))])
 _ALTERNATIVES = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(_EDIT))]))
 _EDIT_SQL = "struct<start: int, end: int, pieces: array<int>>"
@@ -102,7 +103,7 @@ def encode_documents(docs: DataFrame, n: int = N_BEST, vocabulary: str | None =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Segmenter(*segmenter)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, BATCH_BYTES):
             columns = [batch.column("doc_id"), *own.encode(batch.column("text"))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "score", "pieces", "alternatives", "restored"])
 

@@ -117,15 +117,15 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return sets
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``BATCH_BYTES`` of text; one longer text stays whole."""
+def small_batches(batches: Iterable[pa.RecordBatch], most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``most`` bytes of ``text``; one longer text stays whole."""
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        _, offsets = text_bytes(batch.column(text))
+        _, offsets = text_bytes(batch.column("text"))
         at = 0
         while at < batch.num_rows:
-            to = int(np.searchsorted(offsets, offsets[at] + BATCH_BYTES, side="right")) - 1
+            to = int(np.searchsorted(offsets, offsets[at] + most, side="right")) - 1
             to = min(max(to, at + 1), batch.num_rows)
             yield batch.slice(at, to - at)
             at = to
