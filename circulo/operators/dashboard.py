@@ -85,8 +85,8 @@ def _summary_measures(as_of: Column, approximate: bool = False, dedupe_fines: bo
     held_student = F.when(is_held(), F.col("student_id"))
     available_copy = F.when(F.col("copy_status") == "AVAILABLE", F.col("copy_id"))
     if approximate:
-        borrowers = F.hll_sketch_estimate(F.hll_sketch_agg(held_student, 12))
-        inventory = F.hll_sketch_estimate(F.hll_sketch_agg(available_copy, 12))
+        borrowers = F.hll_sketch_estimate(F.hll_sketch_agg(held_student, 14))
+        inventory = F.hll_sketch_estimate(F.hll_sketch_agg(available_copy, 14))
     else:
         borrowers = F.countDistinct(held_student)
         inventory = F.countDistinct(available_copy)
@@ -580,5 +580,5 @@ def approx_daily_borrowers(t: Tables) -> DataFrame:
     """
     return t.loans.groupBy(F.to_date("issued_at").alias("issue_date")).agg(
         F.count(F.lit(1)).alias("loans"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("student_id", 12)).cast("long").alias("borrowers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("student_id", 14)).cast("long").alias("borrowers"),
     )

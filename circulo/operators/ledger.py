@@ -305,13 +305,13 @@ def _registration_requests(t: Tables) -> DataFrame:
     )
 
 
-def register_students(t: Tables, max_rounds: int = 64) -> DataFrame:
+def register_students(t: Tables) -> DataFrame:
     """Decide registrations in (ts, seq) order; IDs and e-mails must stay unique.
 
     A refused request reserves nothing, so uniqueness is decided in rounds:
     rows that clash with an accepted row are refused, and rows that come
     first on both keys among the undecided are accepted. Every round decides
-    at least the earliest undecided row.
+    at least the earliest undecided row, so the rounds end by themselves.
     """
     spark = t.spark
     regs = _registration_requests(t)
@@ -338,7 +338,7 @@ def register_students(t: Tables, max_rounds: int = 64) -> DataFrame:
 
     undecided = regs.filter(F.col("pre").isNull()).select("seq", "ts", "uid", "email")
     accepted = None
-    for _ in range(max_rounds):
+    while True:
         if accepted is not None:
             clash = undecided.join(accepted.select("uid"), "uid", "left_semi").select("seq").unionByName(
                 undecided.join(accepted.select("email"), "email", "left_semi").select("seq")
@@ -356,8 +356,6 @@ def register_students(t: Tables, max_rounds: int = 64) -> DataFrame:
         undecided = materialize(undecided.join(new.select("seq"), "seq", "left_anti"), "registrations")
         if undecided.isEmpty():
             break
-    else:
-        raise RuntimeError("registration rounds did not settle")
 
     if accepted is None:
         accepted = spark.createDataFrame([], "seq long")
@@ -408,7 +406,6 @@ def apply_role_changes(t: Tables) -> DataFrame:
     reqs = reqs.select(
         "seq",
         "ts",
-        (F.size(api_rule_breaks()) > 0).alias("invalid"),
         trim_unicode("user_name").alias("actor"),
         trim_unicode("university_id").alias("target"),
         trim_unicode("new_role").alias("new_role"),
@@ -416,11 +413,11 @@ def apply_role_changes(t: Tables) -> DataFrame:
     actors = unique_students(t).select(F.col("university_id").alias("actor"), F.col("role").alias("actor_role"))
     targets = t.students.select(F.col("university_id").alias("target")).distinct().withColumn("found", F.lit(True))
     joined = reqs.join(actors, "actor", "left").join(targets, "target", "left")
+    blank = F.coalesce(F.length("target") == 0, F.lit(True)) | F.coalesce(F.length("new_role") == 0, F.lit(True))
     status = (
-        F.when(F.col("invalid"), F.lit(INVALID))
+        F.when(blank, F.lit(INVALID))
         .when(~F.coalesce(F.col("actor_role").isin(*STAFF_ROLES), F.lit(False)), F.lit("DENIED"))
         .when(F.col("found").isNull(), F.lit("NOT_FOUND"))
-        .when(F.length("new_role") == 0, F.lit(INVALID))
         .otherwise(F.lit("UPDATED"))
     )
     return joined.select(

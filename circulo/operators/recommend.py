@@ -151,7 +151,8 @@ def recommendations(t: Tables, k: int = DEFAULT_POLICY.list_size, policy: Policy
         .join(students.select("student_id", F.col("semester").cast("string").alias("token")), "token")
         .select("student_id", "category", F.lit(policy.semester_bonus).alias("bonus"))
     )
-    pattern = F.concat(F.lit("%"), F.col("department_name"), F.lit("%"))
+    escaped = F.replace("department_name", F.lit("\\"), F.lit("\\\\"))
+    pattern = F.concat(F.lit("%"), escaped, F.lit("%"))
     department_cats = (
         categories.join(t.departments.select("department_id", "department_name"), F.ilike(F.col("category"), pattern))
         .select("department_id", "category")

@@ -199,10 +199,10 @@ def copy_turnover(t: Tables, as_of: datetime | str | None = None) -> DataFrame:
     """
     now = timestamp(as_of)
     until = F.least(F.coalesce(F.col("returned_at"), now), now)
-    seconds = F.greatest(F.unix_micros(until) - F.unix_micros("issued_at"), F.lit(0)) / F.lit(86_400_000_000)
+    micros = F.greatest(F.unix_micros(until) - F.unix_micros("issued_at"), F.lit(0))
     per_copy = t.loans.filter(F.col("issued_at") <= now).groupBy("copy_id").agg(
         F.count(F.lit(1)).alias("loans"),
-        F.round(F.sum(seconds), 3).alias("days_on_loan"),
+        F.round(F.sum(micros) / F.lit(86_400_000_000), 3).alias("days_on_loan"),
         F.max("issued_at").alias("last_issued_at"),
     )
     return t.book_copies.select("copy_id", "book_id", "branch_id", "copy_status").join(
