@@ -224,8 +224,20 @@ def _pairs_apart(shared: DataFrame, groups: DataFrame, percent: int) -> DataFram
 
 
 def one_per_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without near duplicates: of each component, the row with the
-    smallest id stays, columns unchanged. Texts without words all stay."""
-    linked = link_documents(docs, size, percent)
-    dropped = linked.filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """The documents without near duplicates, columns unchanged.
+
+    Of each component the document with the smallest id stays. Rows that repeat an
+    id are one document; the one with the longest text stays. Texts without words
+    and rows without an id all stay.
+    """
+    linked = link_documents(docs, size, percent).filter("n_shingles > 0 and doc_id is not null")
+    marks = linked.groupBy("doc_id").agg(
+        F.max(F.col("doc_id") != F.col("component_id")).alias("copies_another"), F.count("*").alias("n_rows")
+    )
+    marks = marks.filter("copies_another or n_rows > 1").select("doc_id", "copies_another")
+    marks = Scratch(docs.sparkSession, "near-duplicates").write(marks, "marks")
+    single = docs.join(marks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.join(marks.filter("not copies_another").select("doc_id"), "doc_id", "left_semi")
+    row = F.struct(*[repeated[c] for c in docs.columns])
+    longest = repeated.groupBy("doc_id").agg(F.max_by(row, F.struct(F.length("text"), "text")).alias("row"))
+    return single.unionByName(longest.select("row.*"))
