@@ -7,7 +7,7 @@ so a retried job writes identical files.
 
 Layout under ``out_dir``: ``outcomes/`` holds the job's result; ``tables/NAME``
 holds full new versions of tables the job changed; ``appended/NAME`` holds the
-rows a job adds to an append-only table (notifications, audit log, payments).
+rows a job adds to an append-only table (notifications, audit log).
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from circulo.functions.common import is_held, timestamp
 from circulo.operators import dashboard, ledger, maintenance, quality, recommend
 from circulo.operators.replay import OUTCOME_COLUMNS, replay_outcomes
 from circulo.policy import DEFAULT_POLICY, Policy
-from circulo.sources.schemas import BOOK_COPIES, FINES, LEDGER_TABLES, LOANS, STUDENTS
+from circulo.sources.schemas import BOOK_COPIES, FINE_PAYMENTS, FINES, LEDGER_TABLES, LOANS, STUDENTS
 from circulo.sources.storage import materialize
 from circulo.sources.tables import Tables
 
@@ -38,6 +38,78 @@ def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> D
 # ---------------------------------------------------------------- scans
 
 
+def _loans_after(t: Tables, issues: DataFrame | None = None, returns: DataFrame | None = None) -> DataFrame:
+    """The loans plus one per successful issue, with returned ones closed.
+
+    ``issues`` holds ``transaction_id``, ``student_id``, ``copy_id``, ``issued_at`` and
+    ``due_at``; ``returns`` holds ``transaction_id`` and ``returned_at``. A return may
+    close a loan issued in the same batch; of several returns of a loan the latest counts.
+    """
+    loans = t.loans.select(*LOANS.fieldNames())
+    if issues is not None:
+        new = issues.select(
+            "transaction_id",
+            "student_id",
+            "copy_id",
+            F.lit("ISSUE").alias("transaction_type"),
+            F.lit("ISSUED").alias("transaction_status"),
+            "issued_at",
+            "due_at",
+            F.lit(None).cast("timestamp").alias("returned_at"),
+            F.col("issued_at").alias("created_at"),
+        )
+        loans = loans.unionByName(new)
+    if returns is None:
+        return loans
+    closed = returns.groupBy("transaction_id").agg(F.max("returned_at").alias("closed_at"))
+    is_closed = F.col("closed_at").isNotNull()
+    new_values = {
+        "transaction_type": F.when(is_closed, F.lit("RETURN")).otherwise(F.col("transaction_type")),
+        "transaction_status": F.when(is_closed, F.lit("RETURNED")).otherwise(F.col("transaction_status")),
+        "returned_at": F.coalesce("closed_at", "returned_at"),
+    }
+    joined = loans.join(closed, "transaction_id", "left")
+    return joined.withColumns(new_values).select(*LOANS.fieldNames())
+
+
+def _copies_after(t: Tables, events: DataFrame) -> DataFrame:
+    """The copies with the status that their last successful scan gives them.
+
+    ``events`` holds ``copy_id``, ``ts``, ``seq`` and ``action`` of successful scans.
+    """
+    last = events.groupBy("copy_id").agg(F.max(F.struct("ts", "seq", "action")).alias("last"))
+    status = F.when(F.col("last.action") == "ISSUE", F.lit("ISSUED")).otherwise(F.lit("AVAILABLE"))
+    new_values = {
+        "copy_status": F.when(F.col("last").isNotNull(), status).otherwise(F.col("copy_status")),
+        "updated_at": F.coalesce("last.ts", "updated_at"),
+    }
+    return t.book_copies.join(last, "copy_id", "left").withColumns(new_values).select(*BOOK_COPIES.fieldNames())
+
+
+def issue_scanned_loans(t: Tables, out_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Judge issue scans against the snapshot alone; append the loans and mark the copies ISSUED.
+
+    Every accepted scan adds its loan, even where two accepted scans name one copy;
+    ``check_active_loans`` lists such copies. ``process_scan_batch`` decides scans in order instead.
+    """
+    outcomes = _write(ledger.issue_loans(t, policy), f"{out_dir}/outcomes")
+    issued = outcomes.filter("success")
+    _write(_loans_after(t, issues=issued), f"{out_dir}/tables/loans")
+    events = issued.select("copy_id", F.col("issued_at").alias("ts"), "seq", F.lit("ISSUE").alias("action"))
+    _write(_copies_after(t, events), f"{out_dir}/tables/book_copies")
+    return outcomes.drop("student_id", "copy_id")
+
+
+def return_scanned_loans(t: Tables, out_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Judge return scans against the snapshot alone; close the loans and free the copies."""
+    outcomes = _write(ledger.return_loans(t, policy), f"{out_dir}/outcomes")
+    returned = outcomes.filter("success")
+    _write(_loans_after(t, returns=returned), f"{out_dir}/tables/loans")
+    events = returned.select("copy_id", "ts", "seq", F.lit("RETURN").alias("action"))
+    _write(_copies_after(t, events), f"{out_dir}/tables/book_copies")
+    return outcomes.drop("ts", "student_id", "copy_id")
+
+
 def apply_scan_outcomes(t: Tables, outcomes: DataFrame, policy: Policy = DEFAULT_POLICY) -> dict[str, DataFrame]:
     """The tables after applying decided scan outcomes in order.
 
@@ -48,34 +120,9 @@ def apply_scan_outcomes(t: Tables, outcomes: DataFrame, policy: Policy = DEFAULT
     are returned as appended rows.
     """
     ok = F.col("success")
-    new_loans = outcomes.filter(ok & (F.col("action") == "ISSUE")).select(
-        "transaction_id",
-        "student_id",
-        "copy_id",
-        F.lit("ISSUE").alias("transaction_type"),
-        F.lit("ISSUED").alias("transaction_status"),
-        F.col("ts").alias("issued_at"),
-        "due_at",
-        F.lit(None).cast("timestamp").alias("returned_at"),
-        F.col("ts").alias("created_at"),
-    )
-    closed = outcomes.filter(ok & (F.col("action") == "RETURN")).select(
-        "transaction_id", F.col("ts").alias("closed_at")
-    )
-    loans = t.loans.select(*LOANS.fieldNames()).unionByName(new_loans).join(closed, "transaction_id", "left")
-    was_closed = F.col("closed_at").isNotNull()
-    loans = loans.select(
-        *[
-            F.when(was_closed, F.lit("RETURN")).otherwise(F.col(c)).alias(c)
-            if c == "transaction_type"
-            else F.when(was_closed, F.lit("RETURNED")).otherwise(F.col(c)).alias(c)
-            if c == "transaction_status"
-            else F.coalesce("closed_at", "returned_at").alias(c)
-            if c == "returned_at"
-            else F.col(c)
-            for c in LOANS.fieldNames()
-        ]
-    )
+    issues = outcomes.filter(ok & (F.col("action") == "ISSUE")).withColumn("issued_at", F.col("ts"))
+    returns = outcomes.filter(ok & (F.col("action") == "RETURN")).withColumn("returned_at", F.col("ts"))
+    loans = _loans_after(t, issues, returns)
     last_ts = outcomes.filter(F.col("status_code") != "INVALID_REQUEST").agg(F.max("ts")).first()[0]
     if last_ts is not None:
         overdue = F.col("returned_at").isNull() & (F.col("transaction_status") == "ISSUED") & (
@@ -85,26 +132,7 @@ def apply_scan_outcomes(t: Tables, outcomes: DataFrame, policy: Policy = DEFAULT
             "transaction_status", F.when(overdue, F.lit("OVERDUE")).otherwise(F.col("transaction_status"))
         )
 
-    last_event = (
-        outcomes.filter(ok)
-        .groupBy("copy_id")
-        .agg(F.max(F.struct("ts", "seq", "action")).alias("last"))
-        .select(
-            "copy_id",
-            F.when(F.col("last.action") == "ISSUE", F.lit("ISSUED")).otherwise(F.lit("AVAILABLE")).alias("new_status"),
-            F.col("last.ts").alias("changed_at"),
-        )
-    )
-    copies = t.book_copies.join(last_event, "copy_id", "left").select(
-        *[
-            F.coalesce("new_status", "copy_status").alias(c)
-            if c == "copy_status"
-            else F.coalesce("changed_at", "updated_at").alias(c)
-            if c == "updated_at"
-            else F.col(c)
-            for c in BOOK_COPIES.fieldNames()
-        ]
-    )
+    copies = _copies_after(t, outcomes.filter(ok))
     fines = ledger.assess_fines(t.fines, outcomes.filter(F.col("action") == "RETURN")).select(*FINES.fieldNames())
     notifications = ledger.derive_notifications(outcomes).drop("seq")
     audit = ledger.audit_rows_to_log(ledger.scan_audit(outcomes))
@@ -151,7 +179,8 @@ def process_fine_payments(t: Tables, out_dir: str) -> DataFrame:
     """Settle fine payments, record the payments and log every valid attempt."""
     payments = _write(ledger.settle_fines(t), f"{out_dir}/outcomes")
     _write(ledger.paid_fines(t.fines, payments), f"{out_dir}/tables/fines")
-    _write(ledger.payment_rows(payments), f"{out_dir}/appended/fine_payments")
+    made = t.fine_payments.select(*FINE_PAYMENTS.fieldNames()).unionByName(ledger.payment_rows(payments))
+    _write(made, f"{out_dir}/tables/fine_payments")
     _write(ledger.audit_rows_to_log(ledger.payment_audit(payments)), f"{out_dir}/appended/activity_logs")
     return payments.select("seq", "fine_id", "success")
 
@@ -222,6 +251,20 @@ def archive_old_logs(t: Tables, out_dir: str, run_time: datetime | str | None =
     return archived, live.count()
 
 
+def archive_logs(t: Tables, out_dir: str, run_time: datetime | str | None = None) -> DataFrame:
+    """Move year-old logs to the archive, write the live log without them, and return the archive."""
+    archive_old_logs(t, out_dir, run_time)
+    return t.spark.read.parquet(f"{out_dir}/archive/activity_logs_archive")
+
+
+def backfill_columns(t: Tables, out_dir: str) -> DataFrame:
+    """Write students and copies with the schema's defaults filled in; return the changed values."""
+    changes = _write(maintenance.backfill_columns(t), f"{out_dir}/outcomes")
+    for name, table in zip(("students", "book_copies"), maintenance.backfilled_tables(t), strict=True):
+        _write(table, f"{out_dir}/tables/{name}")
+    return changes
+
+
 def nightly_maintenance(t: Tables, out_dir: str, run_time: datetime | str | None = None) -> DataFrame:
     """Refresh overdue loans, export a verified snapshot, then archive year-old logs.
 

@@ -207,13 +207,13 @@ def refresh_overdue(spark: SparkSession, path: str) -> DataFrame:
 
 
 def issue_loans(spark: SparkSession, path: str) -> DataFrame:
-    """Judge every issue scan against the snapshot alone."""
-    return ledger.issue_loans(read_tables(spark, path)).drop("student_id", "copy_id")
+    """Judge every issue scan against the snapshot alone, add the loans and mark their copies."""
+    return jobs.issue_scanned_loans(read_tables(spark, path), run_folder(spark, "issue_loans"))
 
 
 def return_loans(spark: SparkSession, path: str) -> DataFrame:
-    """Judge every return scan against the snapshot alone; fines per started day late."""
-    return ledger.return_loans(read_tables(spark, path)).drop("ts", "student_id", "copy_id")
+    """Judge every return scan against the snapshot alone, close the loans and free their copies."""
+    return jobs.return_scanned_loans(read_tables(spark, path), run_folder(spark, "return_loans"))
 
 
 def assess_fines(spark: SparkSession, path: str) -> DataFrame:
@@ -228,17 +228,17 @@ def replay_scans(spark: SparkSession, path: str) -> DataFrame:
 
 def settle_fines(spark: SparkSession, path: str) -> DataFrame:
     """Decide fine payments in (ts, seq) order: a student pays their own unpaid fine once."""
-    return ledger.settle_fines(read_tables(spark, path)).select("seq", "fine_id", "success")
+    return jobs.process_fine_payments(read_tables(spark, path), run_folder(spark, "settle_fines"))
 
 
 def register_students(spark: SparkSession, path: str) -> DataFrame:
     """Decide registrations in (ts, seq) order; IDs and e-mails must stay unique."""
-    return ledger.register_students(read_tables(spark, path)).select("seq", "university_id", "status_code", "success")
+    return jobs.process_registrations(read_tables(spark, path), run_folder(spark, "register_students"))
 
 
 def apply_role_changes(spark: SparkSession, path: str) -> DataFrame:
     """Decide staff role changes; the actor's role is read before the batch."""
-    return ledger.apply_role_changes(read_tables(spark, path)).select("seq", "university_id", "status_code", "success")
+    return jobs.process_role_changes(read_tables(spark, path), run_folder(spark, "apply_role_changes"))
 
 
 def classify_logins(spark: SparkSession, path: str) -> DataFrame:
@@ -388,8 +388,7 @@ def check_ledger_permanence(spark: SparkSession, path: str) -> DataFrame:
 
 def archive_logs(spark: SparkSession, path: str) -> DataFrame:
     """Move log rows older than the retention period to the archive."""
-    archive, _, _ = maintenance.archive_logs(read_tables(spark, path))
-    return archive
+    return jobs.archive_logs(read_tables(spark, path), run_folder(spark, "archive_logs"))
 
 
 def seed_branches(spark: SparkSession, path: str) -> DataFrame:
@@ -399,7 +398,7 @@ def seed_branches(spark: SparkSession, path: str) -> DataFrame:
 
 def backfill_columns(spark: SparkSession, path: str) -> DataFrame:
     """Values the current schema's defaults fill in: role 'Student', branch MAIN."""
-    return maintenance.backfill_columns(read_tables(spark, path))
+    return jobs.backfill_columns(read_tables(spark, path), run_folder(spark, "backfill_columns"))
 
 
 def cascade_changes(spark: SparkSession, path: str) -> DataFrame:

@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from circulo.operators import accounts, maintenance
+from circulo.operators import accounts, ledger, maintenance
 from circulo.operators.replay import OUTCOME_COLUMNS, replay_scans
 from circulo.plans import jobs
 from circulo.sources.tables import read_tables
@@ -125,7 +125,7 @@ def test_payments_change_only_unpaid_fines(spark, odd):
             assert before[r["fine_id"]] == "UNPAID" and r["fine_status"] == "PAID"
         else:
             assert r["fine_status"] == before[r["fine_id"]]
-    assert spark.read.parquet(f"{out}/appended/fine_payments").count() == len(paid)
+    assert spark.read.parquet(f"{out}/tables/fine_payments").count() == t.fine_payments.count() + len(paid)
 
 
 def test_role_changes_only_touch_targets(spark, odd):
@@ -206,3 +206,56 @@ def test_second_ingest_only_quarantines_broken_references(spark, odd):
         if r["rows_quarantined"]:
             rules = spark.read.parquet(f"{second_out}/quarantine/{r['table_name']}").select(F.explode("rules")).collect()
             assert all(x[0].endswith("_reference") for x in rules), r["table_name"]
+
+
+def test_snapshot_issues_add_loans_and_mark_copies(spark, odd, tmp_path):
+    t, out = read_tables(spark, odd), str(tmp_path / "issues")
+    issued = {r.transaction_id: r for r in jobs.issue_scanned_loans(t, out).filter("success").collect()}
+    loans = spark.read.parquet(f"{out}/tables/loans")
+    new = {r.transaction_id: r for r in loans.filter("transaction_id in ({})".format(",".join(map(repr, issued)))).collect()}
+    assert issued and loans.count() == t.loans.count() + len(issued)
+    assert all((new[i].issued_at, new[i].due_at) == (r.issued_at, r.due_at) for i, r in issued.items())
+    status = {r.copy_id: r.copy_status for r in spark.read.parquet(f"{out}/tables/book_copies").collect()}
+    before = {r.copy_id: r.copy_status for r in t.book_copies.collect()}
+    lent = {r.copy_id for r in new.values()}
+    assert status == {c: "ISSUED" if c in lent else s for c, s in before.items()}
+
+
+def test_snapshot_returns_close_loans_and_free_copies(spark, odd, tmp_path):
+    t, out = read_tables(spark, odd), str(tmp_path / "returns")
+    returned: dict = {}
+    for r in jobs.return_scanned_loans(t, out).filter("success").collect():
+        returned[r.transaction_id] = max(r.returned_at, returned.get(r.transaction_id, r.returned_at))
+    loans = spark.read.parquet(f"{out}/tables/loans").collect()
+    assert returned and len(loans) == t.loans.count()
+    closed = [r for r in loans if r.transaction_id in returned]
+    assert all((r.transaction_status, r.returned_at) == ("RETURNED", returned[r.transaction_id]) for r in closed)
+    status = {r.copy_id: r.copy_status for r in spark.read.parquet(f"{out}/tables/book_copies").collect()}
+    assert all(status.get(r.copy_id, "AVAILABLE") == "AVAILABLE" for r in closed)
+
+
+def test_archive_and_backfill_write_their_tables(spark, odd, tmp_path):
+    t = read_tables(spark, odd)
+    archive = jobs.archive_logs(t, str(tmp_path / "logs"))
+    live = spark.read.parquet(str(tmp_path / "logs/tables/activity_logs"))
+    assert archive.count() + live.count() == maintenance.distinct_logs(t.activity_logs).count()
+    changed = jobs.backfill_columns(t, str(tmp_path / "filled"))
+    assert changed.count() > 0
+    students = spark.read.parquet(str(tmp_path / "filled/tables/students"))
+    copies = spark.read.parquet(str(tmp_path / "filled/tables/book_copies"))
+    again = t.with_table("students", students).with_table("book_copies", copies)
+    assert maintenance.backfill_columns(again).count() == 0 and students.count() == t.students.count()
+
+
+def test_late_returns_update_fines_but_keep_their_id_and_payment_time(spark):
+    day = F.to_timestamp(F.lit("2025-01-02"))
+    fines = spark.sql(
+        """SELECT 'f1' AS fine_id, 'l1' AS transaction_id, CAST(20 AS DECIMAL(10,2)) AS amount, 'PAID' AS fine_status,
+        TIMESTAMP '2024-12-01' AS assessed_at, TIMESTAMP '2024-12-05' AS paid_at"""
+    )
+    returns = spark.createDataFrame([(1, "l1", 40), (2, "l2", 60), (3, "l3", 0)], "seq long, transaction_id string, fine int")
+    returns = returns.select("*", F.lit(True).alias("success"), F.col("fine").cast("decimal(10,2)").alias("fine_amount"), day.alias("ts"))
+    found = {r.transaction_id: r for r in ledger.assess_fines(fines, returns.withColumn("returned_at", day)).collect()}
+    assert set(found) == {"l1", "l2"} and all(r.fine_status == "UNPAID" for r in found.values())
+    assert (found["l1"].fine_id, int(found["l1"].amount), found["l1"].paid_at.day) == ("f1", 40, 5)
+    assert found["l2"].fine_id and found["l2"].paid_at is None
