@@ -174,6 +174,8 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     )
     described = scratch.write(described, "described")
     classes = described.filter("n > 0").groupBy("n", "f1", "f2").agg(F.min("doc_id").alias("class_id"))
+    # Joined from its written copy, so that Spark can split the rows of a very large class over tasks.
+    classes = scratch.write(classes, "classes")
     members = described.select("doc_id", "n", "f1", "f2").join(classes, ["n", "f1", "f2"], "left")
     members = scratch.write(members.select("doc_id", "n", "f1", "f2", "class_id"), "members")
 
