@@ -150,7 +150,11 @@ def _may_link(percent: int, a: str, b: str) -> Column:
 
 
 def _linked(docs: DataFrame, pairs: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """The pairs (a, b) that pass the other orders and the full comparison."""
+    """The pairs (a, b) that pass the other orders and the full comparison.
+
+    A pair comes more than once if rows repeat an id. Removing that here would keep
+    Spark from splitting the pairs of one hub over tasks.
+    """
     wanted = _wanted_slots(pairs)
     texts = docs.select("doc_id", "text", _slot(F.col("doc_id")).alias("slot"))
     sets = texts.mapInArrow(
@@ -160,7 +164,7 @@ def _linked(docs: DataFrame, pairs: DataFrame, size: int, percent: int, frequent
     shares = F.arrays_overlap("x.order1", "y.order1") & F.arrays_overlap("x.order2", "y.order2")
     common = F.size(F.array_intersect("x.shingles", "y.shingles"))
     union = F.size("x.shingles") + F.size("y.shingles") - common
-    return both.filter(shares).filter(100 * common >= percent * union).select("a", "b").distinct()
+    return both.filter(shares).filter(100 * common >= percent * union).select("a", "b")
 
 
 def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
