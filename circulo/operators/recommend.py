@@ -4,25 +4,23 @@ score(student, book) = popularity(book) + availability(book) + bonus(student, ca
 
 where the bonus (history 8, semester 3, department 5) depends only on the
 student and the book's category, and is never negative. Scoring every book for
-every student is a students x books product. Instead:
-
-Let ``m = k + h``, where ``h`` is the largest number of distinct books any one
-student currently holds (held books are excluded). For a student, a book in
-the exact top ``k`` is always among
-
-* the ``m`` best books overall by ``(base desc, title, book_id)``, or
-* the ``m`` best books of a category in which the student earns a bonus.
-
-Any book outside both lists is beaten by at least ``m`` books that score at
-least as high and come first in the tie-break, of which at most ``h`` can be
-excluded. So scoring only these candidates gives exactly the full answer.
-
-Candidates are joined by equality on a category key: the overall list sits
-under a reserved key that every student has. The department rule (``ilike``
-against the department name, with its ``%`` and ``_`` as wildcards) is
-evaluated once per (department, category) pair against the fixed department
-table, and the semester rule once per (semester, category) pair through the
-number tokens a category contains.
+every student is a students x books product. Instead, books are ranked
+
+* once per profile, a (department, semester) pair, of which a library has a few
+  hundred, with the two bonuses that depend on nothing else; and
+* once per category.
+
+A student who holds ``h`` books (held books are excluded) finds their exact top
+``k`` among the first ``k + h`` books of their profile and of each category they
+have borrowed from: any other book comes after at least ``k + h`` books that score
+as much or more. Students pick these by list and position, so the candidates
+grow with the students, and a student with many open loans lengthens only
+their own list.
+
+The department rule (``ilike`` against the department name, with its ``%`` and
+``_`` as wildcards) is evaluated once per (department, category) pair against the
+fixed department table, and the semester rule once per (semester, category) pair
+through the number tokens a category contains.
 """
 
 from __future__ import annotations
@@ -33,13 +31,14 @@ from pyspark.sql import functions as F
 from circulo.functions.common import is_held
 from circulo.functions.ranking import top_k_per_group
 from circulo.policy import DEFAULT_POLICY, Policy
+from circulo.sources.storage import Scratch
 from circulo.sources.tables import Tables
 
-# Category key under which the overall best books are offered to every student.
+# Category key under which the overall best books are offered to every profile.
 ANY_CATEGORY = "\u0000any"
 
-# Bound on the candidate list broadcast to every task.
-CANDIDATE_BROADCAST_ROWS = 2_000_000
+BOOK = ["book_id", "title", "author", "category", "availability_count"]
+PROFILE = ["department_id", "semester"]
 
 REASON_POPULAR = "Recommended from current availability and library popularity."
 
@@ -101,86 +100,97 @@ def _number_tokens(category: Column) -> Column:
     return F.array_distinct(F.filter(subs, lambda s: s.rlike(r"^-?[0-9]+$")))
 
 
-def _held_books(t: Tables) -> DataFrame:
+def _best_first() -> list[Column]:
+    return [F.desc("score"), F.asc("title"), F.asc("book_id")]
+
+
+def _lent_books(t: Tables) -> DataFrame:
+    """Loans per student and book, and whether the student holds a copy now."""
     return (
-        t.loans.filter(is_held())
-        .select("student_id", "copy_id")
+        t.loans.select("student_id", "copy_id", is_held().alias("held"))
         .join(t.book_copies.select("copy_id", "book_id"), "copy_id")
-        .select("student_id", "book_id")
-        .distinct()
+        .groupBy("student_id", "book_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("held").alias("held"))
     )
 
 
-def recommendations(t: Tables, k: int = DEFAULT_POLICY.list_size, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Top ``k`` available books per student by rule score, excluding books they hold."""
-    students = t.students.select("student_id", "university_id", "department_id", "semester").join(
-        t.departments.select("department_id", "department_name"), "department_id"
-    )
-
-    base = (
+def _scored_books(t: Tables, lent: DataFrame) -> DataFrame:
+    """Available books with the part of their score that is the same for everyone."""
+    popularity = lent.groupBy("book_id").agg(F.sum("n").alias("borrow_count"))
+    return (
         book_availability(t)
         .filter(F.col("available_count") > 0)
+        .withColumnRenamed("available_count", "availability_count")
         .join(t.books.select("book_id", "title", "author", "category"), "book_id")
-        .join(book_popularity(t), "book_id", "left")
-        .select(
-            "book_id",
-            "title",
-            "author",
-            "category",
-            F.col("available_count").alias("availability_count"),
-            (F.coalesce("borrow_count", F.lit(0)) + F.col("available_count")).alias("base"),
-        )
+        .join(popularity, "book_id", "left")
+        .select(*BOOK, (F.coalesce("borrow_count", F.lit(0)) + F.col("availability_count")).alias("score"))
     )
 
-    held = _held_books(t)
-    most_held = held.groupBy("student_id").count().agg(F.max("count")).first()[0] or 0
-    m = int(k) + int(most_held)
 
-    order = [F.desc("base"), F.asc("title"), F.asc("book_id")]
-    overall = top_k_per_group(base.withColumn("key", F.lit(ANY_CATEGORY)), ["key"], order, m)
-    per_category = top_k_per_group(
-        base.filter(F.col("category").isNotNull()).withColumn("key", F.col("category")), ["key"], order, m
-    )
-    candidates_by_key = overall.unionByName(per_category).drop("position")
-
-    # Bonuses per (student, category), each rule found by an equality or a fixed-table match.
-    categories = base.select("category").filter(F.col("category").isNotNull()).distinct()
-    history = category_affinity(t).select("student_id", "category", F.lit(policy.history_bonus).alias("bonus"))
-    semester_cats = (
-        categories.select("category", F.explode(_number_tokens(F.col("category"))).alias("token"))
-        .join(students.select("student_id", F.col("semester").cast("string").alias("token")), "token")
-        .select("student_id", "category", F.lit(policy.semester_bonus).alias("bonus"))
+def _profile_bonuses(t: Tables, profiles: DataFrame, categories: DataFrame, policy: Policy) -> DataFrame:
+    """The bonus of every (profile, category) pair that earns one."""
+    by_semester = (
+        categories.select("category", F.explode(_number_tokens(F.col("category"))).alias("semester"))
+        .join(profiles, "semester")
+        .select(*PROFILE, "category", F.lit(policy.semester_bonus).alias("bonus"))
     )
     escaped = F.replace("department_name", F.lit("\\"), F.lit("\\\\"))
     pattern = F.concat(F.lit("%"), escaped, F.lit("%"))
-    department_cats = (
+    by_department = (
         categories.join(t.departments.select("department_id", "department_name"), F.ilike(F.col("category"), pattern))
-        .select("department_id", "category")
-        .join(students.select("student_id", "department_id"), "department_id")
-        .select("student_id", "category", F.lit(policy.department_bonus).alias("bonus"))
-    )
-    bonus = (
-        history.unionByName(semester_cats)
-        .unionByName(department_cats)
-        .groupBy("student_id", "category")
-        .agg(F.sum("bonus").alias("bonus"))
+        .join(profiles, "department_id")
+        .select(*PROFILE, "category", F.lit(policy.department_bonus).alias("bonus"))
     )
+    return by_semester.unionByName(by_department).groupBy(*PROFILE, "category").agg(F.sum("bonus").alias("bonus"))
 
-    keys = bonus.select("student_id", F.col("category").alias("key")).unionByName(
-        students.select("student_id", F.lit(ANY_CATEGORY).alias("key"))
-    )
-    n_candidates = candidates_by_key.count()
-    offered = F.broadcast(candidates_by_key) if n_candidates <= CANDIDATE_BROADCAST_ROWS else candidates_by_key
-    candidates = (
-        keys.join(offered, "key")
-        .drop("key")
-        .dropDuplicates(["student_id", "book_id"])
+
+def recommendations(t: Tables, k: int = DEFAULT_POLICY.list_size, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Top ``k`` available books per student by rule score, excluding books they hold."""
+    scratch = Scratch(t.spark, "recommendations")
+    lent = scratch.write(_lent_books(t), "lent")
+    books = scratch.write(_scored_books(t, lent), "books")
+    students = t.students.join(t.departments.select("department_id"), "department_id", "left_semi").select(
+        "student_id", "university_id", "department_id", F.coalesce(F.col("semester").cast("string"), F.lit("")).alias("semester")
+    )
+    lent = lent.join(students.select("student_id"), "student_id", "left_semi")
+    held = lent.filter("held").select("student_id", "book_id")
+    n_held = held.groupBy("student_id").agg(F.count(F.lit(1)).alias("n_held"))
+    longest = int(k) + (n_held.agg(F.max("n_held")).first()[0] or 0)
+
+    profiles = students.select(*PROFILE).distinct()
+    in_category = books.filter(F.col("category").isNotNull())
+    bonuses = _profile_bonuses(t, profiles, in_category.select("category").distinct(), policy)
+    by_category = top_k_per_group(in_category.withColumn("key", F.col("category")), ["key"], _best_first(), longest)
+    overall = top_k_per_group(books.withColumn("key", F.lit(ANY_CATEGORY)), ["key"], _best_first(), longest)
+    offered = bonuses.withColumnRenamed("category", "key").unionByName(
+        profiles.select("*", F.lit(ANY_CATEGORY).alias("key"), F.lit(0).alias("bonus"))
+    )
+    # A book on both lists scores with its bonus, so the larger score is the right one.
+    by_profile = (
+        offered.join(by_category.unionByName(overall), "key")
+        .groupBy(*PROFILE, *BOOK)
+        .agg(F.max(F.col("score") + F.col("bonus")).alias("score"))
+    )
+    by_profile = top_k_per_group(by_profile, PROFILE, _best_first(), longest)
+
+    places = F.explode(F.sequence(F.lit(1), F.lit(int(k)) + F.coalesce("n_held", F.lit(0)).cast("int")))
+    wanted = students.join(n_held, "student_id", "left").select("student_id", *PROFILE, places.alias("position"))
+    borrowed = lent.join(t.books.select("book_id", F.col("category").alias("key")), "book_id")
+    borrowed = borrowed.filter(F.col("key").isNotNull()).select("student_id", "key").distinct()
+    from_profile = wanted.join(by_profile, [*PROFILE, "position"]).select("student_id", *BOOK, "score")
+    from_history = (
+        wanted.join(borrowed, "student_id")
+        .join(by_category, ["key", "position"])
+        .join(bonuses, [*PROFILE, "category"], "left")
+        .withColumn("score", F.col("score") + F.coalesce("bonus", F.lit(0)) + F.lit(policy.history_bonus))
+    )
+    scored = (
+        from_profile.unionByName(from_history.select("student_id", *BOOK, "score"))
         .join(held, ["student_id", "book_id"], "left_anti")
+        .groupBy("student_id", *BOOK)
+        .agg(F.max("score").alias("score"))
     )
-    scored = candidates.join(bonus, ["student_id", "category"], "left").withColumn(
-        "score", (F.col("base") + F.coalesce("bonus", F.lit(0))).cast("long")
-    )
-    top = top_k_per_group(scored, ["student_id"], [F.desc("score"), F.asc("title"), F.asc("book_id")], k, "rank")
+    top = top_k_per_group(scored, ["student_id"], _best_first(), k, "rank")
     return top.join(students.select("student_id", "university_id"), "student_id").select(
         "student_id",
         "university_id",
@@ -190,7 +200,7 @@ def recommendations(t: Tables, k: int = DEFAULT_POLICY.list_size, policy: Policy
         "author",
         "category",
         F.col("availability_count").cast("long").alias("availability_count"),
-        "score",
+        F.col("score").cast("long").alias("score"),
         _reason(F.col("category")).alias("reason"),
     )
 

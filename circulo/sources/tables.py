@@ -16,6 +16,7 @@ import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from circulo.sources.schemas import ALL_TABLES
@@ -95,6 +96,14 @@ class Tables:
         frames[name] = frame
         return Tables(self.spark, self.path, self.strict, frames)
 
+    def for_student(self, university_id: str) -> "Tables":
+        """The same tables with only the student who has this university ID.
+
+        Account views and recommendations join everything to ``students`` first, so
+        on these tables they look up one student without ranking the others.
+        """
+        return self.with_table("students", self.students.filter(F.col("university_id") == university_id.strip()))
+
 
 def read_tables(spark: SparkSession, path: str, strict: bool = False) -> Tables:
     """Open the tables under ``path`` in a UTC session."""

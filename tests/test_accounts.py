@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from circulo.operators import accounts as a
 from circulo.operators import recommend as r
@@ -38,3 +39,12 @@ def test_allowance_lists_equal_borrowed_books(spark, sf001):
         assert ids == borrowed.get(row["student_id"], [])
         assert row["active_borrow_count"] == len(ids)
         assert row["borrow_limit"] == 3
+
+
+@pytest.mark.parametrize("fn", [*[c[0] for c in CASES[:5]], a.borrow_allowance, r.recommendations], ids=lambda fn: fn.__name__)
+def test_one_student_equals_their_part_of_the_full_result(spark, sf001, fn):
+    t = read_tables(spark, sf001)
+    busiest = t.loans.join(t.students, "student_id").groupBy("university_id").count().orderBy(F.desc("count")).first()[0]
+    alone = fn(t.for_student(f" {busiest} "))
+    rows = fn(t).filter(F.col("university_id") == busiest)
+    assert sorted(map(str, alone.collect())) == sorted(map(str, rows.collect()))
