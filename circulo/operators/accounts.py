@@ -1,21 +1,25 @@
 """Student account views, computed for every student at once.
 
 Each view is the per-student screen of the circulation desk turned into a
-table keyed by student. Positions within a student come from
+table keyed by student. Positions in histories come from
 :func:`~circulo.functions.ranking.rank_within`, which splits a student with a
-very long history across tasks instead of sorting it in one.
+very long history across tasks instead of sorting it in one. It reads its rows
+twice, so they are joined and written once before, and titles are added after.
+
+To look up one student, pass ``tables.for_student(university_id)``.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from circulo.functions.common import is_held, money, timestamp, total, whole_days_late
 from circulo.functions.ranking import rank_within, top_k_per_group
 from circulo.policy import DEFAULT_POLICY, Policy
+from circulo.sources.storage import materialize
 from circulo.sources.tables import Tables
 
 
@@ -29,6 +33,12 @@ def _loan_books(t: Tables) -> DataFrame:
     return copies.join(books, "book_id").drop("book_id")
 
 
+def _catalogued_copies(t: Tables) -> DataFrame:
+    """Copies whose book is known, without its texts."""
+    copies = t.book_copies.select("copy_id", "book_id", "accession_no")
+    return copies.join(t.books.select("book_id"), "book_id", "left_semi")
+
+
 def _held_loans(t: Tables, as_of: datetime | str | None, policy: Policy) -> DataFrame:
     now = timestamp(as_of)
     held = t.loans.filter(is_held()).select(
@@ -53,13 +63,9 @@ def borrowed_books(
 ) -> DataFrame:
     """Every student's active loans, with the overdue flag and fine so far (whole days)."""
     rows = _held_loans(t, as_of, policy).join(_student_keys(t), "student_id")
-    ranked = rank_within(
-        rows,
-        ["student_id"],
-        [F.asc("due_at"), F.desc("issued_at"), F.asc("transaction_id")],
-        F.date_trunc("day", "due_at"),
-    )
-    return ranked.select(
+    # The borrowing limit keeps a student's active loans few enough for one window.
+    order = Window.partitionBy("student_id").orderBy(F.asc("due_at"), F.desc("issued_at"), F.asc("transaction_id"))
+    return rows.withColumn("position", F.row_number().over(order)).select(
         "university_id",
         "student_id",
         "transaction_id",
@@ -96,7 +102,7 @@ def borrow_allowance(
     The nested list holds only active loans, which the borrowing limit keeps short.
     Sorting uses a struct whose fields are the sort keys in order.
     """
-    held = _held_loans(t, as_of, policy)
+    held = _held_loans(t, as_of, policy).join(t.students.select("student_id"), "student_id", "left_semi")
     key = F.struct(
         F.col("due_at").alias("k1"),
         (-F.unix_micros("issued_at")).alias("k2"),
@@ -120,19 +126,15 @@ def borrow_allowance(
 def loan_history(t: Tables) -> DataFrame:
     """Every loan of every student, newest first, with the amount of its fine or 0."""
     fine = t.fines.groupBy("transaction_id").agg(F.sum("amount").alias("fine_amount"))
-    rows = (
-        t.loans.join(_student_keys(t), "student_id")
-        .join(_loan_books(t), "copy_id")
-        .join(fine, "transaction_id", "left")
-    )
+    rows = t.loans.join(_student_keys(t), "student_id").join(_catalogued_copies(t), "copy_id")
     ranked = rank_within(
-        rows,
+        materialize(rows.join(fine, "transaction_id", "left"), "loan_history"),
         ["student_id"],
         [F.desc("created_at"), F.desc("transaction_id")],
         F.date_trunc("day", "created_at"),
         descending=True,
     )
-    return ranked.select(
+    return ranked.join(t.books.select("book_id", "title", "author"), "book_id").select(
         "university_id",
         "student_id",
         "transaction_id",
@@ -149,25 +151,22 @@ def loan_history(t: Tables) -> DataFrame:
     )
 
 
-def _fines_of_students(t: Tables) -> DataFrame:
-    loans = t.loans.select("transaction_id", "student_id", "copy_id")
-    return (
-        t.fines.join(loans, "transaction_id")
-        .join(_student_keys(t), "student_id")
-        .join(_loan_books(t), "copy_id")
-    )
+def fines_of_students(t: Tables) -> DataFrame:
+    """Every fine with its student, copy and the ID of its book."""
+    loans = t.loans.select("transaction_id", "student_id", "copy_id").join(_student_keys(t), "student_id")
+    return t.fines.join(loans, "transaction_id").join(_catalogued_copies(t), "copy_id")
 
 
 def student_fines(t: Tables) -> DataFrame:
     """Every fine with its loan, copy and book, newest first per student."""
     ranked = rank_within(
-        _fines_of_students(t),
+        materialize(fines_of_students(t), "student_fines"),
         ["student_id"],
         [F.desc("assessed_at"), F.desc("fine_id")],
         F.date_trunc("day", "assessed_at"),
         descending=True,
     )
-    return ranked.select(
+    return ranked.join(t.books.select("book_id", "title"), "book_id").select(
         "university_id",
         "student_id",
         "fine_id",
@@ -185,7 +184,7 @@ def student_fines(t: Tables) -> DataFrame:
 def outstanding_balance(t: Tables) -> DataFrame:
     """Each student's total of fines not yet paid; part payments are not subtracted."""
     owed = (
-        _fines_of_students(t)
+        fines_of_students(t)
         .filter(F.col("fine_status") != "PAID")
         .groupBy("student_id")
         .agg(F.sum("amount").alias("owed"), F.count(F.lit(1)).alias("n"))

@@ -319,7 +319,7 @@ def export_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 def ingest_library_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """Drop identical repeats, quarantine rule-breaking rows, write clean tables."""
-    return jobs.ingest_library_snapshot(read_tables(spark, path), run_folder(spark, "ingest_library_snapshot"))
+    return jobs.ingest_library_snapshot(read_tables(spark, path, strict=True), run_folder(spark, "ingest_library_snapshot"))
 
 
 def build_admin_dashboard(spark: SparkSession, path: str) -> DataFrame:
