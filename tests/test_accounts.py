@@ -48,3 +48,20 @@ def test_one_student_equals_their_part_of_the_full_result(spark, sf001, fn):
     alone = fn(t.for_student(f" {busiest} "))
     rows = fn(t).filter(F.col("university_id") == busiest)
     assert sorted(map(str, alone.collect())) == sorted(map(str, rows.collect()))
+
+
+def test_many_open_loans_lengthen_only_their_own_list(spark, sf0001):
+    t = read_tables(spark, sf0001)
+    student = t.loans.join(t.students, "student_id").groupBy("student_id").count().orderBy(F.desc("count"), "student_id").first()[0]
+    own = F.col("student_id") == student
+    reopened = t.loans.withColumns({
+        "returned_at": F.when(~own, F.col("returned_at")),
+        "transaction_status": F.when(own, "ISSUED").otherwise(F.col("transaction_status")),
+    })
+    held = {r[0] for r in reopened.filter(own).join(t.book_copies, "copy_id").select("book_id").distinct().collect()}
+    longer = r.recommendations(t, k=8 + len(held)).filter(own).orderBy("rank").collect()
+    after = r.recommendations(t.with_table("loans", reopened)).cache()
+    found = [row["book_id"] for row in after.filter(own).orderBy("rank").collect()]
+    assert len(held) > 3 and found == [row["book_id"] for row in longer if row["book_id"] not in held][:8]
+    before = r.recommendations(t)
+    assert sorted(map(str, after.filter(~own).collect())) == sorted(map(str, before.filter(~own).collect()))
