@@ -5,7 +5,8 @@ lines, repetition). :func:`verdicts` measures every text once and tests all
 rules in one ``select``; there is no user function, shuffle or collect.
 
 Defined cases: a null, empty or blank text has no words and fails the length
-rule; ratios over zero words or lines count as 0; repeated rows are judged one
+rule; ratios over zero words or lines count as 0; texts mostly in another script
+than the Latin one have no stop-word ratio and pass that rule; repeated rows are judged one
 by one; other columns of the input are never read and may have any name.
 """
 
@@ -23,12 +24,31 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 SYMBOLS = "#*$%&|<>"
 
-# The most frequent function words of English, German, Spanish and French.
+# Letters and vowel signs of other scripts than the Latin one.
+OTHER_LETTERS = r"[\p{L}\p{M}&&[^\p{IsLatin}\p{IsInherited}]]"
+
+# The most frequent function words of languages in Latin script: English, German, Spanish and French,
+# then Italian, Portuguese, Dutch, Polish, Czech, Swedish, Danish, Finnish, Hungarian, Romanian, Turkish,
+# Indonesian, Vietnamese and Swahili.
 STOP_WORDS = (
     "a an and are as at be by for from in is it of on or that the this to was with "
     "auf das dem den der des die ein eine für im ist mit nicht und von zu "
     "con del el en es la las lo los no para por que se su un una y "
-    "ce dans du est et il le les ne pas pour qui sur une"
+    "ce dans du est et il le les ne pas pour qui sur une "
+    "che di e è gli i non per sono della "
+    "ao com da do em não o os que uma "
+    "dat een het niet op te van voor zijn "
+    "do jest na nie się w z że "
+    "je se si s v že ve "
+    "att av det en och som är på "
+    "af at er og til ikke har "
+    "että ja on ei oli hän myös mutta kun "
+    "az egy és hogy nem van "
+    "și cu este din care pe "
+    "bir bu da de için ile ve "
+    "yang dan ini itu untuk dengan dari "
+    "các của là và có một không được cho trong "
+    "ya wa na kwa ni katika za"
 ).split()
 
 
@@ -75,6 +95,7 @@ def _measured(docs: DataFrame) -> DataFrame:
         _count_of(text, f"[{SYMBOLS}]").alias("n_symbols"),
         _count_of(text, "!").alias("n_exclamations"),
         _count_of(text, "[A-Z]").alias("n_capitals"),
+        _count_of(text, OTHER_LETTERS).alias("n_other_letters"),
     )
     following = [lambda i, k=k: F.get("words", i + k) for k in range(1, WINDOW)]
     windows = F.transform(
@@ -91,6 +112,7 @@ def _measured(docs: DataFrame) -> DataFrame:
         F.col("n_symbols").cast("long").alias("n_symbols"),
         "n_exclamations",
         "n_capitals",
+        "n_other_letters",
         windows.alias("windows"),
     )
     return _with_repeated_words(counted)
@@ -141,7 +163,9 @@ def verdicts(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         _ratio("n_symbols", "n_words").alias("symbols_per_word"),
         _ratio("n_exclamations", "n_words").alias("exclamations_per_word"),
         _ratio("n_capitals", "word_chars").alias("capitals_per_character"),
-        _ratio("n_stop_words", "n_words").alias("stop_words_per_word"),
+        F.when(2 * F.col("n_other_letters") <= F.col("word_chars"), _ratio("n_stop_words", "n_words")).alias(
+            "stop_words_per_word"
+        ),
         _ratio("n_dup_lines", "n_lines").alias("repeated_lines_per_line"),
     )
     base_failed = (F.col("n_words") < MIN_WORDS) | (

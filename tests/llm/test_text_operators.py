@@ -21,6 +21,23 @@ def test_quality_counts_equal_plain_counting_and_columns_may_clash(spark):
     assert [tuple(r) for r in quality.keep_good(docs).collect()] == [(0, GOOD, "own")]
 
 
+def test_clean_texts_in_any_script_are_kept_and_word_lists_are_not(spark):
+    texts = [
+        "Утром река была тихой, и старый рыбак медленно вышел из дома к лодке. Его внук нёс сети, хлеб и тёплый чай. "
+        "Они долго плыли вдоль берега, слушали птиц и говорили о том, как раньше здесь стояла большая мельница. "
+        "Вечером они вернулись домой с хорошим уловом.",
+        "सुबह नदी शांत थी और बूढ़ा मछुआरा धीरे से घर से निकला। उसका पोता जाल और रोटी लेकर साथ चला। वे देर तक किनारे के साथ "
+        "नाव चलाते रहे और पक्षियों को सुनते रहे। शाम को वे अच्छी मछलियों के साथ घर लौटे और सबने मिलकर खाना खाया।",
+        "Rano rzeka była spokojna i stary rybak powoli wyszedł z domu na brzeg. Jego wnuk niósł sieci, chleb oraz ciepłą "
+        "herbatę. Długo płynęli wzdłuż brzegu, słuchali ptaków i rozmawiali o tym, że dawniej stał tutaj wielki młyn. "
+        "Wieczorem wrócili do domu z dobrym połowem.",
+        " ".join(f"item{i}" for i in range(60)),
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.row.doc_id: (r.n_words >= 40, r.kept) for r in quality.verdicts(docs).collect()}
+    assert found == {0: (True, True), 1: (True, True), 2: (True, True), 3: (True, False)}
+
+
 def test_mix_meets_targets_and_agrees_on_reruns(spark):
     rows = [(i, "w " * (1 + i % 9), None if i % 5 == 0 else f"s{i % 3}") for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
