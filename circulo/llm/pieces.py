@@ -4,6 +4,8 @@ A text is cut into pre-tokens before every space that follows another character
 and around line feeds; no piece crosses these cuts. The best segmentation of all
 distinct pre-tokens of a batch is found together: they form a trie, and the
 forward (Viterbi) score of each shared prefix is computed once, level by level.
+Pre-tokens of over ``LONG_PRE_TOKEN`` bytes, such as paragraphs without spaces, are
+scored byte by byte instead, each as a whole.
 
 Scores are log-probabilities. A vocabulary that only ranks its pieces (scores
 ``0, -1, -2, ...`` as byte-pair models store them) gets those of Zipf's law. A byte that no piece
@@ -15,8 +17,10 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +29,8 @@ import pyarrow.compute as pc
 from circulo.llm.shingles import byte_codes, span_codes, text_bytes
 
 VOCABULARY = "piece_bpe_32k.model"
-MAX_PRE_TOKEN = 512
+LONG_PRE_TOKEN = 512
+BLOCK = 1 << 17
 BYTE_COST = 10.0
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SLOTS = 20
@@ -102,6 +107,77 @@ class PieceModel:
 
     def forward(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Forward:
         """Score every prefix of the pre-tokens ``data[starts[i]:ends[i]]`` once."""
+        long = np.flatnonzero(ends - starts > LONG_PRE_TOKEN)
+        if len(long) == 0:
+            return self._trie(data, starts, ends)
+        trie = self._trie(data, starts, np.where(ends - starts > LONG_PRE_TOKEN, starts, ends))
+        nodes = [[trie.best, trie.second, trie.count, trie.piece, trie.back]]
+        made = len(trie.best)
+        for k in long:
+            *columns, back = self._chain(data[starts[k] : ends[k]])
+            nodes.append([*columns, np.where(back > 0, back + (made - 1), 0).astype(np.int32)])
+            made += len(back)
+            trie.terminal[k] = made - 1
+        return Forward(*map(np.concatenate, zip(*nodes, strict=True)), trie.terminal)
+
+    def _matches(self, data: np.ndarray, since: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """End, length, id and score of all pieces in ``data`` that end after ``since``, by end and length."""
+        table, ids, scores, used = self._table
+        last = byte_codes(False)[data]
+        codes, found = last, []
+        for length in range(1, min(self.longest, len(data)) + 1):
+            if length > 1:
+                codes = codes[:-1] * _STEP + last[length - 1 :]
+            maybe = np.flatnonzero(used[codes >> np.uint64(64 - _SLOTS)])
+            row = np.searchsorted(table, codes[maybe]).clip(max=len(table) - 1)
+            hit = (table[row] == codes[maybe]) & (maybe + length > since)
+            found.append((maybe[hit] + length, np.full(hit.sum(), length), row[hit]))
+        end, length, row = map(np.concatenate, zip(*found, strict=True))
+        order = np.argsort(end, kind="stable")
+        return end[order], length[order], ids[row[order]], scores[row[order]]
+
+    def _chain(self, data: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Best and second score, count, piece and back pointer after each byte of one long pre-token.
+
+        It is read in blocks; each goes on from the scores of the last ``longest`` positions.
+        """
+        size = len(data)
+        best, second = np.empty(size), np.empty(size)
+        count, piece, back = (np.empty(size, np.int32) for _ in range(3))
+        tops, nexts, counts = [0.0], [-np.inf], [0]  # of the positions from ``base`` on
+        base = 0
+        for at in range(0, size, BLOCK):
+            to = min(at + BLOCK, size)
+            end, length, ids, scores = self._matches(data[base:to], at - base)
+            bounds = np.searchsorted(end, np.arange(at - base + 1, to - base + 2)).tolist()
+            length, ids, scores = length.tolist(), ids.tolist(), scores.tolist()
+            spelled = self.byte_ids[data[at:to]].tolist()
+            chosen, origins = [], []
+            for here, (low, high) in enumerate(zip(bounds[:-1], bounds[1:], strict=True), at - base + 1):
+                top, following = tops[here - 1] + self.byte_score, nexts[here - 1] + self.byte_score
+                won, origin = spelled[here - 1 - (at - base)], here - 1
+                for k in range(low, high):
+                    start = here - length[k]
+                    one, two = tops[start] + scores[k], nexts[start] + scores[k]
+                    if one > top:
+                        following = max(top, two, following)
+                        top, won, origin = one, ids[k], start
+                    elif one > following:
+                        following = one
+                tops.append(top)
+                nexts.append(following)
+                counts.append(counts[origin] + 1)
+                chosen.append(won)
+                origins.append(origin + base)
+            new = slice(at - base + 1, None)
+            best[at:to], second[at:to], count[at:to] = tops[new], nexts[new], counts[new]
+            piece[at:to], back[at:to] = chosen, origins
+            keep = min(self.longest, to)
+            tops, nexts, counts = tops[-keep - 1 :], nexts[-keep - 1 :], counts[-keep - 1 :]
+            base = to - keep
+        return best, second, count, piece, back
+
+    def _trie(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Forward:
         table, ids, scores, used = self._table
         room = int((ends - starts).sum()) + 1
         best, second = np.zeros(room), np.full(room, -np.inf)
@@ -161,6 +237,8 @@ class PieceModel:
         paths with equal scores the one closest to completion goes first;
         otherwise a long run of one character would open all its ties.
         """
+        if len(text) > LONG_PRE_TOKEN:
+            return self._n_best_of_long(text, n)
         into = self.edges(text)
         forward = [0.0]
         for end in range(1, len(text) + 1):
@@ -183,6 +261,37 @@ class PieceModel:
                 heapq.heappush(agenda, (loss, start, pushed, total, (piece, path)))
         return found
 
+    def _n_best_of_long(self, text: bytes, n: int) -> list[tuple[float, tuple[int, ...]]]:
+        """The same from the ``n`` best ways to every position: linear time, however many ties there are."""
+        end, *columns = self._matches(np.frombuffer(text, np.uint8), 0)
+        bounds = np.searchsorted(end, np.arange(1, len(text) + 2)).tolist()
+        scores = {0: [0.0]}  # of the last ``longest`` positions
+        starts, ranks, pieces = array("i", [0] * n), array("i", [0] * n), array("i", [0] * n)
+        for at, byte in enumerate(text, 1):
+            known = zip(*(c[bounds[at - 1] : bounds[at]].tolist() for c in columns), strict=True)
+            ways = [
+                (before + score, at - length, rank, piece)
+                for length, piece, score in ((1, int(self.byte_ids[byte]), self.byte_score), *known)
+                for rank, before in enumerate(scores[at - length])
+            ]
+            ways.sort(key=itemgetter(0), reverse=True)
+            del ways[n:]
+            scores[at] = [way[0] for way in ways]
+            scores.pop(at - self.longest, None)
+            for _, start, rank, piece in (ways + ways[:1] * n)[:n]:
+                starts.append(start)
+                ranks.append(rank)
+                pieces.append(piece)
+        found = []
+        for rank, score in enumerate(scores[len(text)]):
+            at, path = len(text), []
+            while at:
+                own = at * n + rank
+                path.append(pieces[own])
+                at, rank = starts[own], ranks[own]
+            found.append((score, tuple(reversed(path))))
+        return found
+
 
 def _as_log_probabilities(pieces: dict[bytes, tuple[int, float]]) -> dict[bytes, tuple[int, float]]:
     if not all(score == int(score) for _, score in pieces.values()):
@@ -220,12 +329,6 @@ def pre_tokens(texts: pa.Array) -> PreTokens:
     cut[1:-1] = ((data[1:] == 0x20) & (data[:-1] != 0x20)) | (data[1:] == 0x0A) | (data[:-1] == 0x0A)
     cut[offsets] = True
     at = np.flatnonzero(cut)
-    for k in np.flatnonzero(np.diff(at) > MAX_PRE_TOKEN):
-        inner = np.arange(at[k] + MAX_PRE_TOKEN, at[k + 1], MAX_PRE_TOKEN)
-        for _ in range(3):  # back to the first byte of a character
-            inner = inner - ((data[inner] & 0xC0) == 0x80)
-        cut[inner] = True
-    at = np.flatnonzero(cut)
     codes = span_codes(data, at[:-1], at[1:], fold_case=False)
     _, index, member = np.unique(codes, return_index=True, return_inverse=True)
     return PreTokens(data, at[:-1][index], at[1:][index], member, np.searchsorted(at, offsets))

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from circulo.llm.pieces import Forward, PieceModel, PreTokens, load_model, per_text, pre_tokens, vocabulary_path
+from circulo.llm.pieces import LONG_PRE_TOKEN, Forward, PieceModel, PreTokens, load_model, per_text, pre_tokens, vocabulary_path
 from circulo.llm.shingles import small_batches
 
 N_BEST = 3
@@ -63,15 +63,16 @@ class Segmenter:
     def decode(self, pieces: list[int]) -> str:
         return b"".join(map(self.spelling.__getitem__, pieces)).decode()[1:]
 
-    def _others(self, tokens: PreTokens, forward: Forward, begins: np.ndarray, pieces: np.ndarray, text: int) -> list[dict]:
-        first, last = tokens.first[text], tokens.first[text + 1]
+    def _others(self, tokens: PreTokens, forward: Forward, begins: np.ndarray, pieces: np.ndarray, row: int) -> list[dict]:
+        first, last = tokens.first[row], tokens.first[row + 1]
         ends = forward.terminal[tokens.member[first:last]]
         combined: list[tuple[float, tuple]] = [(0.0, ())]
         for at in _closest(forward.best[ends] - forward.second[ends], self.n - 1):
             token = tokens.member[first + at]
             own = slice(begins[first + at], begins[first + at + 1])
             start, best = int(begins[first + at] - begins[first]), tuple(pieces[own].tolist())
-            options = self.options(bytes(tokens.data[tokens.starts[token] : tokens.ends[token]]), self.n)
+            text = bytes(tokens.data[tokens.starts[token] : tokens.ends[token]])
+            options = (self.model.n_best if len(text) > LONG_PRE_TOKEN else self.options)(text, self.n)
             edits = [(options[0][0] - score, ((start, start + len(best), ids),)) for score, ids in options if ids != best]
             choices = [(0.0, ()), *edits[: self.n - 1]]
             combined = nsmallest(self.n, ((a + b, x + y) for a, x in combined for b, y in choices))

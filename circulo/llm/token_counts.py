@@ -5,8 +5,7 @@ prefix once, reads off how many pieces the best segmentation of each pre-token
 has, and adds these up per document (see :mod:`circulo.llm.pieces`).
 
 Defined cases: null and empty texts have 0 tokens; every input row gives one
-row, repeated or not; a run of over 512 bytes without a space is counted in
-parts of that length.
+row, repeated or not.
 """
 
 from __future__ import annotations

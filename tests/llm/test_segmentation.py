@@ -2,9 +2,9 @@ import os
 
 import pyarrow as pa
 
-from circulo.llm import segmentation
+from circulo.llm import pieces, segmentation
 from circulo.llm.pieces import load_model, vocabulary_path
-from circulo.llm.token_counts import token_counts
+from circulo.llm.token_counts import count_tokens, token_counts
 
 TEXTS = [
     "The cat sat on the mat.",
@@ -48,6 +48,25 @@ def test_alternatives_of_a_text_are_its_next_best_segmentations():
         assert any(abs(s - expected) < 1e-9 and list(p) == ids for s, p in paths)
 
 
+def test_long_runs_without_spaces_have_their_best_segmentation(monkeypatch):
+    monkeypatch.setattr(pieces, "BLOCK", 700)
+    model = load_model(vocabulary_path())
+    for text in ("thereadingofthewholebookisinteresting" * 50, "川の水は静かに流れていた。" * 60):
+        whole = (" " + text).encode()
+        best = [0.0]
+        for into in model.edges(whole)[1:]:
+            best.append(max(best[start] + score for start, _, score in into))
+        score, found, others, restored = segmentation.Segmenter(model, 3).encode(pa.array([text]))
+        assert abs(score[0].as_py() - best[-1]) < 1e-6 and restored[0].as_py()
+        assert count_tokens(pa.array([text]), model).tolist() == [len(found[0])]
+        monkeypatch.setattr(pieces, "LONG_PRE_TOKEN", 1 << 20)
+        short = segmentation.Segmenter(model, 3).encode(pa.array([text]))
+        monkeypatch.setattr(pieces, "LONG_PRE_TOKEN", 512)
+        assert short[1][0] == found[0] and abs(short[0][0].as_py() - score[0].as_py()) < 1e-6
+        pairs = zip(others[0].as_py(), short[2][0].as_py(), strict=True)
+        assert all(abs(a["score"] - b["score"]) < 1e-5 for a, b in pairs)
+
+
 def test_decoding_restores_every_text_and_counts_agree(spark):
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
     encoded = segmentation.encode_documents(docs)
