@@ -9,7 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from circulo.llm import mixing, near_duplicates, quality, secrets, segmentation, token_counts, top_scores, training_order
+from circulo.llm import (
+    mixing,
+    near_duplicates,
+    quality,
+    secrets,
+    segmentation,
+    token_counts,
+    top_scores,
+    training_order,
+    variants,
+)
 
 
 def _documents(spark: SparkSession, path: str) -> DataFrame:
@@ -85,3 +95,8 @@ def nearest_vectors(spark: SparkSession, path: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, path: str) -> DataFrame:
     """Number of vocabulary pieces of every document."""
     return token_counts.token_counts(_documents(spark, path))
+
+
+def spelling_variants(spark: SparkSession, path: str) -> DataFrame:
+    """Words of the corpus with the much more frequent word that each is probably a variant of."""
+    return variants.spelling_variants(variants.words_with_slips(_documents(spark, path)))
