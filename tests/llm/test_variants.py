@@ -57,7 +57,7 @@ def test_whole_table_equals_a_search_through_all_edits(spark, sf0001):
 
 LONG = "ab" * 3000
 ROWS = [  # made-up texts: chains of forms, ties, accents, doubled letters and very long words
-    (1, "paper " * 40 + "papers " * 20 + "papersy " * 10 + "papersyy " * 5 + "paperssyy " * 3),
+    (1, "paper " * 60 + "papers " * 28 + "papersy " * 13 + "papersyy " * 6 + "paperssyy " * 3),
     (2, "Étude étude " * 9 + "ÉTUDE " * 4 + "aaaaa " * 8 + "aaaaaa " * 8 + "aaaaaaa " * 8),
     (3, "baker maker taker " * 4 + "faker " * 3 + "rare unseen"),
     (4, f"{LONG} " * 9 + f"{LONG}a " * 4 + f"{LONG[:2000]}x{LONG[2001:]} " * 3),
