@@ -19,6 +19,7 @@ from circulo.llm import (
     top_scores,
     training_order,
     variants,
+    whitening,
 )
 
 
@@ -100,3 +101,8 @@ def document_token_counts(spark: SparkSession, path: str) -> DataFrame:
 def spelling_variants(spark: SparkSession, path: str) -> DataFrame:
     """Words of the corpus with the much more frequent word that each is probably a variant of."""
     return variants.spelling_variants(variants.words_with_slips(_documents(spark, path)))
+
+
+def whitened_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """Every embedding along the eight directions of largest deviation, each scaled to deviation 1."""
+    return whitening.whiten(spark.read.parquet(f"{path}/embeddings.parquet"), k=8)
