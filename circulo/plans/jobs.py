@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from circulo.functions.common import is_held, timestamp
-from circulo.operators import dashboard, ledger, maintenance, quality, recommend
+from circulo.operators import dashboard, key_changes, ledger, maintenance, quality, recommend
 from circulo.operators.replay import OUTCOME_COLUMNS, replay_outcomes
 from circulo.policy import DEFAULT_POLICY, Policy
 from circulo.sources.schemas import BOOK_COPIES, FINE_PAYMENTS, FINES, LEDGER_TABLES, LOANS, STUDENTS
-from circulo.sources.storage import materialize
+from circulo.sources.storage import Scratch, materialize
 from circulo.sources.tables import Tables
 
 
@@ -265,6 +265,15 @@ def backfill_columns(t: Tables, out_dir: str) -> DataFrame:
     return changes
 
 
+def cascade_changes(t: Tables, out_dir: str) -> DataFrame:
+    """Write every keyed table after the list of key changes; return the outcome of each change."""
+    scratch = Scratch(t.spark, "key-changes")
+    decided = key_changes.decide_changes(t, t.key_changes, scratch)
+    for name, table in key_changes.changed_tables(t, decided).items():
+        _write(table, f"{out_dir}/tables/{name}")
+    return _write(decided.select("seq", "table_name", "action", "old_key", "new_key", "outcome"), f"{out_dir}/outcomes")
+
+
 def nightly_maintenance(t: Tables, out_dir: str, run_time: datetime | str | None = None) -> DataFrame:
     """Refresh overdue loans, export a verified snapshot, then archive year-old logs.
 

@@ -402,10 +402,8 @@ def backfill_columns(spark: SparkSession, path: str) -> DataFrame:
 
 
 def cascade_changes(spark: SparkSession, path: str) -> DataFrame:
-    """Apply key renames and deletions to parents and children."""
-    t = read_tables(spark, path)
-    changed, report = maintenance.cascade_changes(t, maintenance.department_rekey_and_inactive_purge(t))
-    return maintenance.cascade_summary(t, changed, report)
+    """Apply the list of key renames and deletions in order and report what became of each."""
+    return jobs.cascade_changes(read_tables(spark, path), run_folder(spark, "cascade_changes"))
 
 
 def load_tables(spark: SparkSession, path: str) -> DataFrame:

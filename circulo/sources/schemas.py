@@ -181,3 +181,18 @@ LEDGER_TABLES: dict[str, StructType] = {
 FEEDS: dict[str, StructType] = {"scans": SCANS, "api_requests": API_REQUESTS}
 
 ALL_TABLES: dict[str, StructType] = {**LEDGER_TABLES, **FEEDS}
+
+LOAN_DESKS = StructType([StructField("transaction_id", StringType(), False), StructField("branch_id", StringType())])
+
+KEY_CHANGES = StructType(
+    [
+        StructField("seq", LongType(), False),
+        StructField("table_name", StringType(), False),
+        StructField("action", StringType(), False),
+        StructField("old_key", StringType(), False),
+        StructField("new_key", StringType()),
+    ]
+)
+
+# Tables that some jobs read besides the library's own and the feeds.
+SIDE_TABLES: dict[str, StructType] = {"loan_desks": LOAN_DESKS, "key_changes": KEY_CHANGES}

@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from circulo.sources.schemas import ALL_TABLES
+from circulo.sources.schemas import ALL_TABLES, SIDE_TABLES
+
+DECLARED = {**ALL_TABLES, **SIDE_TABLES}
 
 
 class SchemaMismatch(ValueError):
@@ -59,7 +61,7 @@ def read_table(
     spark: SparkSession, path: str, name: str, schema: StructType | None = None, strict: bool = False
 ) -> DataFrame:
     """Read one table with its declared schema."""
-    schema = schema or ALL_TABLES[name]
+    schema = schema or DECLARED[name]
     location = table_path(path, name)
     if strict:
         verify_schema(spark.read.parquet(location).schema, schema, name)
@@ -80,7 +82,7 @@ class Tables:
     _frames: dict[str, DataFrame] = field(default_factory=dict)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in ALL_TABLES:
+        if name.startswith("_") or name not in DECLARED:
             raise AttributeError(name)
         return self.get(name)
 

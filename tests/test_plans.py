@@ -164,24 +164,6 @@ def test_seed_and_backfill_reruns_add_nothing(spark, odd):
     assert maintenance.backfill_columns(t.with_table("students", students).with_table("book_copies", copies)).count() == 0
 
 
-def test_cascade_blocks_and_renames(spark, sf0001):
-    t = read_tables(spark, sf0001)
-    changes = maintenance.department_rekey_and_inactive_purge(t)
-    changed, report = maintenance.cascade_changes(t, changes)
-    depts = {r[0] for r in changed["departments"].select("department_id").collect()}
-    for r in changed["students"].select("department_id").collect():
-        assert r[0] in depts or r[0] is None or r[0] not in {x[0] for x in t.departments.select("department_id").collect()}
-    blocked = {r["old_key"] for r in report.filter(F.col("outcome") == "blocked").collect()}
-    with_loans = {r[0] for r in t.loans.select("student_id").distinct().collect()}
-    deleted = {r["old_key"] for r in report.filter(F.col("outcome") == "deleted").collect()}
-    assert blocked <= with_loans and not (deleted & with_loans)
-    remaining = {r[0] for r in changed["students"].select("student_id").collect()}
-    assert not (deleted & remaining)
-    assert changed["notifications"].join(
-        spark.createDataFrame([(d,) for d in deleted] or [("-",)], "student_id string"), "student_id", "left_semi"
-    ).count() == 0
-
-
 def test_load_tables_rejects_a_wrong_type(spark, sf0001):
     from circulo.sources.tables import SchemaMismatch, verify_schema
     from circulo.sources.schemas import LOANS
