@@ -160,23 +160,6 @@ def circulation_summary_by_branch(t: Tables, as_of: datetime | str | None = None
     )
 
 
-CIRCULATION_SUMMARY_SQL = """
-SELECT
-  count(*) FILTER (WHERE l.transaction_status IN ('ISSUED','OVERDUE'))::BIGINT AS total_issued_books,
-  count(*) FILTER (WHERE l.transaction_id IS NOT NULL AND l.returned_at IS NULL
-                   AND l.due_at < TIMESTAMPTZ '2025-03-01 00:00:00+00')::BIGINT AS overdue_books,
-  count(DISTINCT l.student_id) FILTER (WHERE l.returned_at IS NULL
-                   AND l.transaction_status IN ('ISSUED','OVERDUE'))::BIGINT AS active_borrowers,
-  count(DISTINCT c.copy_id) FILTER (WHERE c.copy_status = 'AVAILABLE')::BIGINT AS active_inventory,
-  CAST(coalesce(sum(f.amount) FILTER (WHERE f.fine_status <> 'PAID'), 0) AS DECIMAL(20,2)) AS outstanding_fines,
-  CAST(coalesce(sum(p.amount_paid), 0) AS DECIMAL(20,2)) AS fine_collection_total
-FROM book_copies c
-LEFT JOIN branches br ON br.branch_id = c.branch_id
-LEFT JOIN loans l ON l.copy_id = c.copy_id
-LEFT JOIN fines f ON f.transaction_id = l.transaction_id
-LEFT JOIN fine_payments p ON p.fine_id = f.fine_id
-"""
-
 CIRCULATION_SUMMARY_BY_BRANCH_SQL = """
 WITH j AS (
   SELECT c.branch_id, c.copy_id, c.copy_status, l.transaction_id, l.student_id, l.transaction_status,

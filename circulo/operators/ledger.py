@@ -411,7 +411,8 @@ def apply_role_changes(t: Tables) -> DataFrame:
         trim_unicode("new_role").alias("new_role"),
     )
     actors = unique_students(t).select(F.col("university_id").alias("actor"), F.col("role").alias("actor_role"))
-    targets = t.students.select(F.col("university_id").alias("target")).distinct().withColumn("found", F.lit(True))
+    # An ID that several students have names none of them.
+    targets = unique_students(t).select(F.col("university_id").alias("target"), F.lit(True).alias("found"))
     joined = reqs.join(actors, "actor", "left").join(targets, "target", "left")
     blank = F.coalesce(F.length("target") == 0, F.lit(True)) | F.coalesce(F.length("new_role") == 0, F.lit(True))
     status = (

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from circulo.functions.common import is_held, timestamp
-from circulo.operators import dashboard, key_changes, ledger, maintenance, quality, recommend
+from circulo.operators import dashboard, key_changes, ledger, maintenance, quality, recommend, stock
 from circulo.operators.replay import OUTCOME_COLUMNS, replay_outcomes
 from circulo.policy import DEFAULT_POLICY, Policy
 from circulo.sources.schemas import BOOK_COPIES, FINE_PAYMENTS, FINES, LEDGER_TABLES, LOANS, STUDENTS
@@ -274,6 +274,11 @@ def cascade_changes(t: Tables, out_dir: str) -> DataFrame:
     return _write(decided.select("seq", "table_name", "action", "old_key", "new_key", "outcome"), f"{out_dir}/outcomes")
 
 
+def build_circulation_history(t: Tables, out_dir: str, as_of: datetime | str | None = None) -> DataFrame:
+    """Compute and store what every branch issued, got back and had open on each day."""
+    return _write(stock.circulation_history(t, as_of), f"{out_dir}/tables/circulation_history")
+
+
 def nightly_maintenance(t: Tables, out_dir: str, run_time: datetime | str | None = None) -> DataFrame:
     """Refresh overdue loans, export a verified snapshot, then archive year-old logs.
 

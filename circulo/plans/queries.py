@@ -20,6 +20,8 @@ from circulo.operators import (
     replay,
     reports,
     requests,
+    statements,
+    stock,
 )
 from circulo.plans import jobs
 from circulo.sources.storage import run_folder
@@ -452,3 +454,31 @@ def overdue_aging(spark: SparkSession, path: str) -> DataFrame:
 def copy_turnover(spark: SparkSession, path: str) -> DataFrame:
     """Per copy: loans made, days spent on loan up to ``as_of``, and the latest issue."""
     return reports.copy_turnover(read_tables(spark, path))
+
+
+def book_shortages(spark: SparkSession, path: str) -> DataFrame:
+    """Books whose usable copies were all on loan at once: how often, how long, and whether still so."""
+    return stock.book_shortages(read_tables(spark, path))
+
+
+def branch_transfers(spark: SparkSession, path: str) -> DataFrame:
+    """Copies handed out mostly at a branch other than their own, to suggest moving them there."""
+    return stock.branch_transfers(read_tables(spark, path))
+
+
+def also_borrowed(spark: SparkSession, path: str) -> DataFrame:
+    """For every book, the books that most of its borrowers borrowed as well."""
+    return stock.also_borrowed(read_tables(spark, path))
+
+
+def build_circulation_history(spark: SparkSession, path: str) -> DataFrame:
+    """Write each branch's daily history of loans issued, returned, open and overdue."""
+    return jobs.build_circulation_history(read_tables(spark, path), run_folder(spark, "circulation_history"))
+
+
+def publish_student_accounts(spark: SparkSession, path: str, university_id: str | None = None) -> DataFrame:
+    """Write all that the account screens show as JSON items; with a university ID, only compute that student's."""
+    t = read_tables(spark, path)
+    if university_id is not None:
+        return statements.account_items(t.for_student(university_id))
+    return statements.publish_accounts(t, run_folder(spark, "student_accounts"))

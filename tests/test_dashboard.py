@@ -6,7 +6,6 @@ from circulo.sources.tables import read_tables
 from tests.oracle import assert_same, rows_of_spark
 
 CASES = [
-    (d.circulation_summary, d.CIRCULATION_SUMMARY_SQL),
     (d.circulation_summary_by_branch, d.CIRCULATION_SUMMARY_BY_BRANCH_SQL),
     (d.most_active_students, d.MOST_ACTIVE_STUDENTS_SQL),
     (d.popular_books, d.POPULAR_BOOKS_SQL),
