@@ -166,3 +166,15 @@ def test_request_quota_matches_sql(spark, request, which):
 
     path = request.getfixturevalue(which)
     assert_same(quota.request_quota(read_tables(spark, path)), path, quota.REQUEST_QUOTA_SQL)
+
+
+def test_an_id_of_two_students_is_no_target(spark, sf001):
+    t = read_tables(spark, sf001)
+    before = L.apply_role_changes(t)
+    target = before.filter("success").first()["university_id"]
+    twin = t.students.filter(F.col("university_id") == target).withColumn("student_id", F.lit("twin"))
+    shared = t.with_table("students", t.students.unionByName(twin))
+    after = L.apply_role_changes(shared).filter((F.col("university_id") == target) & (F.col("status_code") != "DENIED"))
+    assert {r.status_code for r in after.collect()} <= {"NOT_FOUND", "INVALID_REQUEST"}
+    roles = {r.role for r in L.stamp_updates(shared).filter(F.col("university_id") == target).collect()}
+    assert roles == {twin.first()["role"]}
