@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circulo.llm import (
+    language_model,
     mixing,
     near_duplicates,
     quality,
@@ -106,3 +107,8 @@ def spelling_variants(spark: SparkSession, path: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, path: str) -> DataFrame:
     """Every embedding along the eight directions of largest deviation, each scaled to deviation 1."""
     return whitening.whiten(spark.read.parquet(f"{path}/embeddings.parquet"), k=8)
+
+
+def language_model_scores(spark: SparkSession, path: str) -> DataFrame:
+    """Log10 probability of every document under a model learned from four fifths of them."""
+    return language_model.score_texts(_documents(spark, path))
