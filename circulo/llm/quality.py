@@ -27,6 +27,9 @@ SYMBOLS = "#*$%&|<>"
 # Letters and vowel signs of other scripts than the Latin one.
 OTHER_LETTERS = r"[\p{L}\p{M}&&[^\p{IsLatin}\p{IsInherited}]]"
 
+# Letters of scripts that put no spaces between words.
+UNSPACED_LETTERS = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
 # The most frequent function words of languages in Latin script: English, German, Spanish and French,
 # then Italian, Portuguese, Dutch, Polish, Czech, Swedish, Danish, Finnish, Hungarian, Romanian, Turkish,
 # Indonesian, Vietnamese and Swahili.
@@ -175,11 +178,20 @@ def verdicts(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("broken") == 0))
 
 
+def _sound_without_spaces(least: int = 20) -> Column:
+    """Whether a judged text in a script without spaces fails only for having few, long words."""
+    text = F.coalesce(F.col("row.text"), F.lit(""))
+    written = (F.col("word_chars") >= least) & (2 * _count_of(text, UNSPACED_LETTERS) > F.col("word_chars"))
+    repeats = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
+    return written & ~repeats & (F.size(F.array_remove("broken", "word_length")) == 0)
+
+
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows whose text passes every rule, with their columns unchanged.
 
-    The numbered rows keep the optimizer from moving the filter below the
-    measures, where it would work each of them out again for every rule.
+    Scripts without spaces, such as Chinese, Japanese and Thai, have no words to count: there, 20 characters
+    are enough, however long their runs. The numbered rows keep the optimizer from moving the filter
+    below the measures, where it would work each of them out again for every rule.
     """
     judged = verdicts(docs, rules).withColumn("number", F.monotonically_increasing_id())
-    return judged.filter(F.col("kept") & (F.col("number") >= 0)).select("row.*")
+    return judged.filter((F.col("kept") | _sound_without_spaces()) & (F.col("number") >= 0)).select("row.*")
