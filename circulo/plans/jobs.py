@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -219,8 +219,10 @@ def export_snapshot(
     rows = []
     for name in LEDGER_TABLES:
         df = t.get(name)
-        written = df.count()
-        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        # Counted while it is written, so that the table is read once.
+        seen = Observation()
+        df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{folder}/{name}")
+        written = seen.get["n"]
         read_back = spark.read.parquet(f"{folder}/{name}").count()
         rows.append((name, folder, written, read_back))
     report = spark.createDataFrame(rows, "table_name string, folder string, rows_written long, rows_read_back long")
