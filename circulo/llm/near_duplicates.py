@@ -16,7 +16,12 @@ How large groups stay cheap, with every link between different texts kept:
 * per shared shingle, documents are first compared with one hub, the one with
   the fewest shingles of its own. Afterwards only pairs whose components are
   still apart are proposed, so a group of near copies needs about one pair per
-  member.
+  member;
+* texts from one template may share most shingles without being near enough to
+  link. Such pairs are told apart while they are proposed: a bit per bucket of
+  shingles says whether the bucket holds an odd number of them, and two sets
+  differ in at least as many shingles as these bits differ. Only pairs that may
+  still link leave that join.
 
 Defined cases: texts are lower-cased in ``A-Z``; null, empty and blank texts have
 no shingle and link with nothing; a text shorter than a shingle is one
@@ -39,7 +44,8 @@ from circulo.sources.storage import Scratch
 
 FREQUENT_FROM = 20
 FREQUENT_LIMIT = 100_000
-FILTER_BITS = 1 << 24
+FILTER_BITS = 1 << 29
+BLOCK_ROWS = 2000
 ORDER_SALTS = (0x5851F42D4C957F2D, 0x14057B7EF767814F)
 
 Batches = Iterator[pa.RecordBatch]
@@ -65,6 +71,13 @@ def _under_order(shingles: np.ndarray, frequent: np.ndarray, percent: int, salt:
     return (codes >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """Whether each bucket of hashes holds an odd number of shingles, two to four buckets a shingle."""
+    buckets = 1 << max(6, int(2 * len(shingles) - 1).bit_length())
+    counts = np.bincount((shingles & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").view(np.uint64)
+
+
 def _lists(values: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     offsets = np.concatenate([[0], np.cumsum([len(v) for v in values])]).astype(np.int32)
     flat = np.concatenate(values) if values else np.empty(0, np.int64)
@@ -101,7 +114,8 @@ def _describe(size: int, percent: int, frequent: np.ndarray) -> Callable[[Batche
             sums = [np.array([s.sum() for s in part], np.uint64).view(np.int64) for part in (sets, map(mix, sets))]
             prefixes = [_prefix(s, frequent, percent) if len(s) else s for s in sets]
             columns = [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, sums)]
-            yield pa.RecordBatch.from_arrays([*columns, _lists(prefixes, pa.int64())], ["doc_id", "n", "f1", "f2", "prefix"])
+            columns += [_lists(prefixes, pa.int64()), _lists([_parity(s) for s in sets], pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "f1", "f2", "prefix", "parity"])
 
     return run
 
@@ -122,23 +136,25 @@ def _fetch(size: int, percent: int, frequent: np.ndarray, wanted: np.ndarray) ->
     return run
 
 
-def _slot(doc_id: Column) -> Column:
-    return F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BITS)).cast("long")
+def _slot(doc_id: Column, slots: int) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(slots)).cast("long")
 
 
 def _wanted_slots(pairs: DataFrame) -> np.ndarray:
-    """A bit per slot of ids in ``pairs``, in a filter of fixed size (2 MB).
+    """A bit per slot of ids in ``pairs``, eight slots an id and at most ``FILTER_BITS`` (64 MB).
 
     It keeps texts out of the shuffle that no pair asks for; slots shared by
     chance only let a few more through.
     """
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    slots = ids.select(_slot(F.col("id")).alias("slot"))
+    number = ids.agg(F.approx_count_distinct("id")).first()[0]
+    size = min(FILTER_BITS, 1 << max(16, (8 * number).bit_length()))
+    slots = ids.select(_slot(F.col("id"), size).alias("slot"))
     bits = slots.groupBy(F.shiftright("slot", 6).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")
     )
     rows = bits.toArrow()
-    wanted = np.zeros(FILTER_BITS // 64, np.uint64)
+    wanted = np.zeros(size // 64, np.uint64)
     wanted[rows["word"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return wanted
 
@@ -149,6 +165,21 @@ def _may_link(percent: int, a: str, b: str) -> Column:
     return (F.col(f"{a}.pos") <= F.col(f"{a}.n") - need) & (F.col(f"{b}.pos") <= F.col(f"{b}.n") - need)
 
 
+def _near_enough(percent: int, a: str, b: str) -> Column:
+    """Whether the parities of two sets differ in no more buckets than linked sets may differ in shingles."""
+    x, y = F.col(f"{a}.parity"), F.col(f"{b}.parity")
+    size = F.least(F.size(x), F.size(y))
+
+    def at_size(parity: Column) -> Column:
+        halves = F.slice(parity, F.lit(1), size), F.slice(parity, size + 1, size)
+        return F.when(F.size(parity) == size, parity).otherwise(F.zip_with(*halves, lambda p, q: p.bitwiseXOR(q)))
+
+    bits = F.zip_with(at_size(x), at_size(y), lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    differ = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    near = differ * (100 + percent) <= (F.col(f"{a}.n") + F.col(f"{b}.n")) * (100 - percent)
+    return F.when(F.greatest(F.size(x), F.size(y)) <= 2 * size, near).otherwise(True)
+
+
 def _linked(docs: DataFrame, pairs: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
     """The pairs (a, b) that pass the other orders and the full comparison.
 
@@ -156,7 +187,7 @@ def _linked(docs: DataFrame, pairs: DataFrame, size: int, percent: int, frequent
     Spark from splitting the pairs of one hub over tasks.
     """
     wanted = _wanted_slots(pairs)
-    texts = docs.select("doc_id", "text", _slot(F.col("doc_id")).alias("slot"))
+    texts = docs.select("doc_id", "text", _slot(F.col("doc_id"), 64 * len(wanted)).alias("slot"))
     sets = texts.mapInArrow(
         _fetch(size, percent, frequent, wanted), "id long, shingles array<long>, order1 array<int>, order2 array<int>"
     )
@@ -174,7 +205,7 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     frequent = _frequent_shingles(docs, size)
     described = docs.mapInArrow(
-        _describe(size, percent, frequent), "doc_id long, n long, f1 long, f2 long, prefix array<long>"
+        _describe(size, percent, frequent), "doc_id long, n long, f1 long, f2 long, prefix array<long>, parity array<long>"
     )
     described = scratch.write(described, "described")
     classes = described.filter("n > 0").groupBy("n", "f1", "f2").agg(F.min("doc_id").alias("class_id"))
@@ -200,7 +231,7 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     versions = versions.filter("a < b").join(members, "doc_id").select("a", F.col("class_id").alias("b"))
     groups = components(links.unionByName(versions), scratch, "groups")
 
-    pairs = scratch.write(_pairs_apart(shared, groups, percent), "other-pairs")
+    pairs = scratch.write(_pairs_apart(shared, described, groups, scratch, percent), "other-pairs")
     links = _linked(docs, pairs, size, percent, frequent)
     merged = components(groups.toDF("a", "b").unionByName(links), scratch, "merged")
     found = members.join(merged.withColumnRenamed("node", "class_id"), "class_id", "left")
@@ -208,24 +239,32 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     return found.select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"))
 
 
-def _pairs_apart(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a shingle and lie in different components so far.
+def _pairs_apart(shared: DataFrame, described: DataFrame, groups: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
+    """Pairs that share a shingle, lie in different components so far and may link.
 
     One side is always outside the hub's component, so the members that have
-    joined the hub are never paired with each other.
+    joined the hub are never paired with each other. The other side of a shingle
+    with many members is cut into blocks, which Spark compares in different tasks.
     """
     placed = shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     placed = placed.withColumn("root", F.coalesce("root", "doc_id"))
     of_hub = groups.select(F.col("node").alias("hub_id"), F.col("root").alias("hub_root"))
     placed = placed.join(of_hub, F.col("hub.doc_id") == F.col("hub_id"), "left")
-    placed = placed.withColumn("hub_root", F.coalesce("hub_root", "hub.doc_id"))
-    outside = placed.filter("root != hub_root").alias("x")
+    placed = scratch.write(placed.withColumn("hub_root", F.coalesce("hub_root", "hub.doc_id")), "placed")
+    members = placed.groupBy("shingle").agg(F.count("*").alias("members"), F.max(F.col("root") != F.col("hub_root")).alias("open"))
+    blocks = members.filter("open").select("shingle", F.ceil(F.col("members") / BLOCK_ROWS).cast("int").alias("blocks"))
+    parity = described.select("doc_id", "n", "parity").distinct()
+    placed = scratch.write(placed.join(blocks, "shingle").join(parity, ["doc_id", "n"]), "open")
+
+    outside = placed.filter("root != hub_root").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    others = placed.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     apart = (F.col("x.root") != F.col("y.root")) & (
         (F.col("x.doc_id") < F.col("y.doc_id")) | (F.col("y.root") == F.col("y.hub_root"))
     )
     tested = F.col("y.doc_id") == F.col("x.hub.doc_id")
-    same = F.col("x.shingle") == F.col("y.shingle")
-    pairs = outside.join(placed.alias("y"), same & apart & ~tested & _may_link(percent, "x", "y"))
+    same = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.block") == F.col("y.block"))
+    pairs = outside.alias("x").join(others.alias("y"), same & apart & ~tested & _may_link(percent, "x", "y"))
+    pairs = pairs.filter(_near_enough(percent, "x", "y"))
     return pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
 
 

@@ -67,3 +67,29 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
 
 def test_empty_table(spark):
     assert near_duplicates.link_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_edited_copies_of_one_template_are_told_apart_before_their_sets_are_fetched(spark, monkeypatch):
+    """Made-up texts that share most shingles; few pairs are near enough to link."""
+    rng = np.random.default_rng(2)
+    base = [f"t{i}" for i in range(300)]
+    rows = [(i, edited(rng, base[: 300 - i % 50], 5)) for i in range(150)]
+    rows += [(i + 1000, text + " more") for i, text in rows[:5]]
+    fetched = []
+    linked = near_duplicates._linked
+    monkeypatch.setattr(near_duplicates, "_linked", lambda docs, pairs, *a: fetched.append(pairs.count()) or linked(docs, pairs, *a))
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 40)
+    found = near_duplicates.link_documents(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == brute_force(rows, 4, 85)
+    assert fetched[1] < len(rows)
+
+
+def test_differing_parities_never_exceed_differing_shingles():
+    rng = np.random.default_rng(3)
+    for size in (1, 40, 700):
+        a, b = (np.unique(rng.integers(0, 1 << 63, size).astype(np.uint64)) for _ in range(2))
+        b = np.union1d(a[: size // 2], b)
+        x, y = near_duplicates._parity(a), near_duplicates._parity(b)
+        short = min(len(x), len(y))
+        x, y = (np.bitwise_xor.reduce(v.reshape(-1, short)) for v in (x, y))
+        assert np.bitwise_count(x ^ y).sum() <= len(np.setxor1d(a, b))
