@@ -8,7 +8,12 @@ so running again gives the same records.
 
 Defined cases: a null record, one that is not a response, or one without
 an id gives nothing; missing headers are left out; bodies that are empty give an
-empty text; repeated records give repeated derivatives.
+empty text; repeated records give repeated derivatives. Chunked, gzip and deflate
+bodies are decoded, as far as they go if they break off. A body that its headers
+call coded but that is not is taken as it is. Bodies in other codings, and those that
+unpack to more than ``MOST_BYTES``, give an empty text. The charset is that of
+the headers, else that of the page's ``meta`` tag, else UTF-8. The time per page
+grows with its length, whatever tags it leaves open.
 """
 
 from __future__ import annotations
@@ -18,18 +23,25 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template)\b.*?</\1\s*>", re.S | re.I)
-TITLE = re.compile(r"<title[^>]*>(.*?)</title\s*>", re.S | re.I)
+MOST_BYTES = 1 << 28
+HIDDEN = re.compile(r"<!--|<(script|style|noscript|template)\b", re.I)
+ENDS = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "noscript", "template", "title")}
+ENDS[""] = re.compile("-->")
+TITLE = re.compile(r"<title\b[^>]*>", re.I)
 BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section|article|nav|header|footer|title|pre)\b[^>]*>", re.I)
 TAG = re.compile(r"<[^>]*>")
 GAPS = re.compile(r"[^\S\n]+")
 LINES = re.compile(r" ?\n[ \n]*")
-CHARSET = re.compile(r"charset=[\"']?([\w.:-]+)", re.I)
+HUGE_NUMBER = re.compile(r"&#\d{1000,};?")
+CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
+META = re.compile(rb"<meta\b[^>]*charset[^>]*>", re.I)
+CHUNK = re.compile(rb"\s*([0-9a-fA-F]{1,15})[^\r\n]{0,1000}\r?\n")
 COPIED = ("WARC-Target-URI", "WARC-Date", "WARC-Payload-Digest", "WARC-IP-Address")
 DERIVED = "source_id string, record_id string, record_type string, target_uri string, record binary"
 
@@ -58,10 +70,84 @@ def digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
 
 
+def dechunk(body: bytes) -> bytes:
+    """The content of a chunked body; one without a chunk size is returned as it is."""
+    parts, at = [], 0
+    while (size := CHUNK.match(body, at)) and (length := int(size[1], 16)):
+        parts.append(body[size.end() : size.end() + length])
+        at = size.end() + length
+    return b"".join(parts) if parts or size else body
+
+
+def unpack(body: bytes, coding: str) -> bytes:
+    """The content of a body under one content coding."""
+    if coding in ("gzip", "x-gzip"):
+        windows = [31] if body[:2] == b"\x1f\x8b" else []
+    elif coding == "deflate":
+        windows = [15, -15]
+    else:
+        try:
+            return body if coding == "identity" or body.decode() else b""
+        except UnicodeDecodeError:
+            return b""
+    for window in windows:
+        parts, left, room = [], body, MOST_BYTES
+        try:
+            while left and room > 0:  # one turn for each member of the file
+                stream = zlib.decompressobj(window)
+                parts.append(stream.decompress(left, room))
+                room -= len(parts[-1])
+                if stream.unconsumed_tail and not stream.eof:
+                    return b""
+                left = stream.unused_data
+        except zlib.error:
+            pass
+        if any(parts):
+            return b"".join(parts)
+    return body
+
+
+def decode(body: bytes, content_type: str) -> str:
+    meta = META.search(body[:4096])
+    for declared in (content_type, meta[0].decode("latin-1") if meta else ""):
+        if found := CHARSET.search(declared):
+            try:
+                return body.decode(found[1], "replace")
+            except (LookupError, UnicodeError):
+                pass
+    return body.decode("utf-8", "replace")
+
+
+def unescape(text: str) -> str:
+    return html.unescape(HUGE_NUMBER.sub("\ufffd", text))
+
+
+def visible(page: str) -> str:
+    """The page without comments, scripts and the like; what is never closed stays."""
+    parts, at, look, unclosed = [], 0, 0, set()
+    while begin := HIDDEN.search(page, look):
+        name, look = (begin[1] or "").lower(), begin.end()
+        end = None if name in unclosed else ENDS[name].search(page, look)
+        if end:
+            parts.append(page[at : begin.start()])
+            at = look = end.end()
+        else:
+            unclosed.add(name)
+    return " ".join([*parts, page[at:]])
+
+
+def page_title(page: str) -> str | None:
+    begin = TITLE.search(page, 0, page.rfind(">") + 1)
+    end = begin and ENDS["title"].search(page, begin.end())
+    return " ".join(unescape(page[begin.end() : end.start()]).split()) if end else None
+
+
 def page_text(page: str) -> str:
     """The readable text of an HTML page, a line for each block of the layout."""
-    text = TAG.sub("", BREAK.sub("\n", HIDDEN.sub(" ", page)))
-    return LINES.sub("\n", GAPS.sub(" ", html.unescape(text))).strip()
+    page = visible(page)
+    last = page.rfind(">") + 1  # no tag ends after it
+    text = TAG.sub("", BREAK.sub("\n", page[:last])) + page[last:]
+    return LINES.sub("\n", GAPS.sub(" ", unescape(text))).strip()
 
 
 def derive(record: bytes | None) -> list[tuple[str, str, str, str | None, bytes]]:
@@ -72,15 +158,16 @@ def derive(record: bytes | None) -> list[tuple[str, str, str, str | None, bytes]
         return []
     http, body = parse(block)
     kind = get(http, "Content-Type") or ""
-    found = CHARSET.search(kind)
-    try:
-        page = body.decode(found[1] if found else "utf-8", "replace")
-    except LookupError:
-        page = body.decode("utf-8", "replace")
+    if "chunked" in (get(http, "Transfer-Encoding") or "").lower():
+        body = dechunk(body)
+    content = body
+    for coding in reversed((get(http, "Content-Encoding") or "").lower().split(",")):
+        content = unpack(content, coding.strip()) if coding.strip() else content
+    page = decode(content, kind)
     ids = {t: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source} {t}')}>" for t in ("metadata", "conversion")}
-    title = TITLE.search(page)
+    title = page_title(page)
     facts = [("http-status", block.split(b"\r\n", 1)[0].decode("latin-1").partition(" ")[2]), ("content-type", kind)]
-    facts += [("title", " ".join(html.unescape(title[1]).split()))] if title else []
+    facts += [("title", title)] if title is not None else []
     facts += [(f"http-{name.lower()}", value) for name, value in http if name.lower() != "content-type"]
     facts += [("conversion", ids["conversion"])]
     blocks = {
