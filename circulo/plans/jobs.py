@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from circulo.functions.common import is_held, timestamp
-from circulo.operators import dashboard, key_changes, ledger, maintenance, quality, recommend, stock
+from circulo.operators import dashboard, key_changes, ledger, maintenance, quality, recommend, research, stock
 from circulo.operators.replay import OUTCOME_COLUMNS, replay_outcomes
+from circulo.plans import backup
 from circulo.policy import DEFAULT_POLICY, Policy
 from circulo.sources.schemas import BOOK_COPIES, FINE_PAYMENTS, FINES, LEDGER_TABLES, LOANS, STUDENTS
 from circulo.sources.storage import Scratch, materialize
@@ -276,6 +277,29 @@ def cascade_changes(t: Tables, out_dir: str) -> DataFrame:
     return _write(decided.select("seq", "table_name", "action", "old_key", "new_key", "outcome"), f"{out_dir}/outcomes")
 
 
+def incremental_backup(t: Tables, out_dir: str) -> DataFrame:
+    """Back up all tables, apply the list of key changes, back up what that changed, and verify both backups."""
+    folder = f"{out_dir}/backups"
+    before = {name: t.get(name) for name in LEDGER_TABLES}
+    log = t.activity_logs.dropDuplicates(["activity_log_id"])  # deliveries may repeat
+    before["activity_logs"] = materialize(log, "backup")
+    report = backup.back_up(before, folder, 1)
+    cascade_changes(t, out_dir)
+    after = {name: t.spark.read.parquet(f"{out_dir}/tables/{name}") for name in key_changes.KEYED_TABLES}
+    after["activity_logs"] = before["activity_logs"]
+    report += backup.back_up(after, folder, 2)
+    for number, tables in enumerate((before, after), 1):
+        backup.verify(tables, folder, number)
+    return t.spark.createDataFrame(report, backup.REPORT)
+
+
+def publish_research_loans(t: Tables, out_dir: str, k: int = 5, secret: str | None = None) -> DataFrame:
+    """Write the loan history without personal data, once every group in it is known to hold ``k`` borrowers."""
+    rows = materialize(research.anonymous_loans(t, k, secret), "research_loans")
+    research.check_groups(rows, k)
+    return _write(rows, f"{out_dir}/published/research_loans")
+
+
 def build_circulation_history(t: Tables, out_dir: str, as_of: datetime | str | None = None) -> DataFrame:
     """Compute and store what every branch issued, got back and had open on each day."""
     return _write(stock.circulation_history(t, as_of), f"{out_dir}/tables/circulation_history")

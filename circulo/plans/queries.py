@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from circulo.operators import (
     accounts,
     dashboard,
+    evaluation,
     ledger,
     maintenance,
     quality,
@@ -482,3 +483,18 @@ def publish_student_accounts(spark: SparkSession, path: str, university_id: str
     if university_id is not None:
         return statements.account_items(t.for_student(university_id))
     return statements.publish_accounts(t, run_folder(spark, "student_accounts"))
+
+
+def incremental_backup(spark: SparkSession, path: str) -> DataFrame:
+    """Back up every table before and after the list of key changes, the second time only what changed; restore and verify both."""
+    return jobs.incremental_backup(read_tables(spark, path), run_folder(spark, "incremental_backup"))
+
+
+def publish_research_loans(spark: SparkSession, path: str) -> DataFrame:
+    """Write the loan history without personal data, every borrower in a group of at least five."""
+    return jobs.publish_research_loans(read_tables(spark, path), run_folder(spark, "research_loans"))
+
+
+def evaluate_recommendations(spark: SparkSession, path: str) -> DataFrame:
+    """How many of the books that students went on to borrow were on their list before, and on a list of popular books."""
+    return evaluation.evaluate_recommendations(read_tables(spark, path))
