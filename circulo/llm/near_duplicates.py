@@ -271,18 +271,23 @@ def _pairs_apart(shared: DataFrame, described: DataFrame, groups: DataFrame, scr
 def one_per_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The documents without near duplicates, columns unchanged.
 
-    Of each component the document with the smallest id stays. Rows that repeat an
-    id are one document; the one with the longest text stays. Texts without words
-    and rows without an id all stay.
+    Of each component the document with the smallest id stays, one without an id only
+    if no other has one. Different texts under one id are different documents; of rows that
+    repeat both id and text one stays. Texts without words all stay.
     """
-    linked = link_documents(docs, size, percent).filter("n_shingles > 0 and doc_id is not null")
-    marks = linked.groupBy("doc_id").agg(
-        F.max(F.col("doc_id") != F.col("component_id")).alias("copies_another"), F.count("*").alias("n_rows")
-    )
-    marks = marks.filter("copies_another or n_rows > 1").select("doc_id", "copies_another")
-    marks = Scratch(docs.sparkSession, "near-duplicates").write(marks, "marks")
-    single = docs.join(marks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
-    repeated = docs.join(marks.filter("not copies_another").select("doc_id"), "doc_id", "left_semi")
+    key = F.xxhash64("doc_id", "text")
+    linked = link_documents(docs.select(key.alias("doc_id"), "text"), size, percent).filter("n_shingles > 0")
+    linked = linked.groupBy(F.col("doc_id").alias("key")).agg(F.min("component_id").alias("component"), F.count("*").alias("n_rows"))
+    ids = docs.select(key.alias("key"), "doc_id").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    scratch = Scratch(docs.sparkSession, "near-duplicates")
+    linked = scratch.write(linked.join(ids, "key"), "keys")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"]
+    chosen = linked.groupBy("component").agg(first.alias("chosen")).select(F.col("chosen").alias("key"), F.lit(True).alias("stays"))
+    marks = linked.join(chosen, "key", "left").filter("stays is null or n_rows > 1")
+    marks = scratch.write(marks.select(F.col("key").alias("__key"), "stays"), "marks")
+    keyed = docs.withColumn("__key", key)
+    single = keyed.join(marks.select("__key"), "__key", "left_anti").select(docs.columns)
+    repeated = keyed.join(marks.filter("stays"), "__key", "left_semi")
     row = F.struct(*[repeated[c] for c in docs.columns])
-    longest = repeated.groupBy("doc_id").agg(F.max_by(row, F.struct(F.length("text"), "text")).alias("row"))
-    return single.unionByName(longest.select("row.*"))
+    one = repeated.groupBy("__key").agg(F.max_by(row, F.to_json(row)).alias("row"))
+    return single.unionByName(one.select("row.*"))

@@ -65,6 +65,21 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     assert {tuple(r) for r in kept.collect()} == {rows[1], rows[2], rows[3]}
 
 
+def test_different_texts_under_one_id_are_different_documents(spark):
+    rows = [
+        (1, "the first text has these words"),
+        (1, "nothing in common with it at all"),
+        (1, "nothing in common with it at all"),
+        (2, "the first text has these words"),
+        (None, "the first text has these words"),
+        (None, "a text without an id stays too"),
+        (None, None),
+        (None, ""),
+    ]
+    kept = near_duplicates.one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted([rows[0], rows[1], *rows[5:]], key=repr)
+
+
 def test_empty_table(spark):
     assert near_duplicates.link_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
