@@ -20,13 +20,13 @@ def word(rng, length):
 
 
 def test_rare_secrets_are_all_in_the_sample(spark, monkeypatch):
-    monkeypatch.setattr(secrets, "SAMPLE_PER_LABEL", 50)
+    monkeypatch.setattr(secrets, "GROUP_RUNS", 4000)
     rng = random.Random(1)
     texts = [f"{word(rng, 18)} and {word(rng, 20)}" for _ in range(4000)]
     texts[::100] = [f'token = "{key(rng, 24)}"' for _ in texts[::100]]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = [r.secret for r in secrets.pattern_findings(docs).collect()]
-    assert (found.count(True), found.count(False)) == (40, 50)
+    assert (found.count(True), found.count(False)) == (40, 2 * (4000 - 40))
     assert secrets.train_on(secrets.pattern_findings(docs)) is not None
 
 
