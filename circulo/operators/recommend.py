@@ -13,9 +13,10 @@ every student is a students x books product. Instead, books are ranked
 A student who holds ``h`` books (held books are excluded) finds their exact top
 ``k`` among the first ``k + h`` books of their profile and of each category they
 have borrowed from: any other book comes after at least ``k + h`` books that score
-as much or more. Students pick these by list and position, so the candidates
+as much or more. Students take these from the front of each list, so the candidates
 grow with the students, and a student with many open loans lengthens only
-their own list.
+their own list. Until the top ``k`` are known, a book goes by its place in the
+order of titles, which settles ties as well.
 
 The department rule (``ilike`` against the department name, with its ``%`` and
 ``_`` as wildcards) is evaluated once per (department, category) pair against the
@@ -25,11 +26,11 @@ through the number tokens a category contains.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from circulo.functions.common import is_held
-from circulo.functions.ranking import top_k_per_group
+from circulo.functions.ranking import rank_within, top_k_per_group
 from circulo.policy import DEFAULT_POLICY, Policy
 from circulo.sources.storage import Scratch
 from circulo.sources.tables import Tables
@@ -101,7 +102,19 @@ def _number_tokens(category: Column) -> Column:
 
 
 def _best_first() -> list[Column]:
-    return [F.desc("score"), F.asc("title"), F.asc("book_id")]
+    return [F.desc("score"), F.asc("place")]
+
+
+def _placed(books: DataFrame) -> DataFrame:
+    """``books`` with their place in the order of title and ID; equal rows share one."""
+    ranked = rank_within(books, [], ["title", *[c for c in BOOK if c != "title"]], F.substring("title", 1, 8), name="place")
+    return ranked.withColumn("place", F.min("place").over(Window.partitionBy(*BOOK)))
+
+
+def _lists(ranked: DataFrame, group: list[str]) -> DataFrame:
+    """One row per group with its books in order."""
+    found = F.sort_array(F.collect_list(F.struct("position", "place", "score")))
+    return ranked.groupBy(*group).agg(found.alias("books"))
 
 
 def _lent_books(t: Tables) -> DataFrame:
@@ -148,13 +161,17 @@ def recommendations(t: Tables, k: int = DEFAULT_POLICY.list_size, policy: Policy
     """Top ``k`` available books per student by rule score, excluding books they hold."""
     scratch = Scratch(t.spark, "recommendations")
     lent = scratch.write(_lent_books(t), "lent")
-    books = scratch.write(_scored_books(t, lent), "books")
+    books = scratch.write(_placed(_scored_books(t, lent)), "books")
     students = t.students.join(t.departments.select("department_id"), "department_id", "left_semi").select(
         "student_id", "university_id", "department_id", F.coalesce(F.col("semester").cast("string"), F.lit("")).alias("semester")
     )
     lent = lent.join(students.select("student_id"), "student_id", "left_semi")
     held = lent.filter("held").select("student_id", "book_id")
-    n_held = held.groupBy("student_id").agg(F.count(F.lit(1)).alias("n_held"))
+    places = books.groupBy("book_id").agg(F.collect_set("place").alias("places"))
+    n_held = held.join(places, "book_id", "left").groupBy("student_id").agg(
+        F.count(F.lit(1)).cast("int").alias("n_held"), F.flatten(F.collect_list("places")).alias("held_places")
+    )
+    n_held = scratch.write(n_held, "held")
     longest = int(k) + (n_held.agg(F.max("n_held")).first()[0] or 0)
 
     profiles = students.select(*PROFILE).distinct()
@@ -168,29 +185,36 @@ def recommendations(t: Tables, k: int = DEFAULT_POLICY.list_size, policy: Policy
     # A book on both lists scores with its bonus, so the larger score is the right one.
     by_profile = (
         offered.join(by_category.unionByName(overall), "key")
-        .groupBy(*PROFILE, *BOOK)
+        .groupBy(*PROFILE, "place")
         .agg(F.max(F.col("score") + F.col("bonus")).alias("score"))
     )
     by_profile = top_k_per_group(by_profile, PROFILE, _best_first(), longest)
 
-    places = F.explode(F.sequence(F.lit(1), F.lit(int(k)) + F.coalesce("n_held", F.lit(0)).cast("int")))
-    wanted = students.join(n_held, "student_id", "left").select("student_id", *PROFILE, places.alias("position"))
+    readers = students.join(n_held, "student_id", "left").select(
+        "student_id", *PROFILE, (F.lit(int(k)) + F.coalesce("n_held", F.lit(0))).alias("length"),
+        F.coalesce("held_places", F.array().cast("array<int>")).alias("held_places"),
+    )
     borrowed = lent.join(t.books.select("book_id", F.col("category").alias("key")), "book_id")
     borrowed = borrowed.filter(F.col("key").isNotNull()).select("student_id", "key").distinct()
-    from_profile = wanted.join(by_profile, [*PROFILE, "position"]).select("student_id", *BOOK, "score")
+    history_bonus = F.coalesce("bonus", F.lit(0)) + F.lit(policy.history_bonus)
     from_history = (
-        wanted.join(borrowed, "student_id")
-        .join(by_category, ["key", "position"])
-        .join(bonuses, [*PROFILE, "category"], "left")
-        .withColumn("score", F.col("score") + F.coalesce("bonus", F.lit(0)) + F.lit(policy.history_bonus))
-    )
-    scored = (
-        from_profile.unionByName(from_history.select("student_id", *BOOK, "score"))
-        .join(held, ["student_id", "book_id"], "left_anti")
-        .groupBy("student_id", *BOOK)
-        .agg(F.max("score").alias("score"))
+        borrowed.join(readers, "student_id")
+        .join(bonuses.withColumnRenamed("category", "key"), [*PROFILE, "key"], "left")
+        .select("student_id", "key", "length", "held_places", history_bonus.alias("bonus"))
+        .join(_lists(by_category, ["key"]), "key")
     )
+    from_profile = readers.join(_lists(by_profile, PROFILE), PROFILE).withColumn("bonus", F.lit(0))
+
+    def candidates(found: DataFrame) -> DataFrame:
+        first = F.filter(F.slice("books", F.lit(1), F.col("length")), lambda b: ~F.array_contains("held_places", b["place"]))
+        rows = found.select("student_id", "bonus", F.explode(first).alias("book"))
+        return rows.select("student_id", "book.place", (F.col("book.score") + F.col("bonus")).alias("score"))
+
+    # Shuffled once: the best score of a book and the order of a student's books both need one student's rows together.
+    scored = candidates(from_profile).unionByName(candidates(from_history)).repartition("student_id")
+    scored = scored.groupBy("student_id", "place").agg(F.max("score").alias("score"))
     top = top_k_per_group(scored, ["student_id"], _best_first(), k, "rank")
+    top = top.join(books.select("place", *BOOK).distinct(), "place")
     return top.join(students.select("student_id", "university_id"), "student_id").select(
         "student_id",
         "university_id",

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,3 +67,9 @@ def test_many_open_loans_lengthen_only_their_own_list(spark, sf0001):
     assert len(held) > 3 and found == [row["book_id"] for row in longer if row["book_id"] not in held][:8]
     before = r.recommendations(t)
     assert sorted(map(str, after.filter(~own).collect())) == sorted(map(str, before.filter(~own).collect()))
+
+
+def test_candidates_are_grouped_without_their_texts(spark, sf0001):
+    plan = r.recommendations(read_tables(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
+    grouped = re.findall(r"Aggregate \[student_id[^\]]*\]", plan)
+    assert grouped and not any("title" in keys for keys in grouped)
