@@ -59,6 +59,8 @@ WEIGHTS = ("embedding", "filters", "bias", "output")
 _SYMBOL = np.ones(128, np.uint8)
 _SYMBOL[0] = 0
 _SYMBOL[32 : 30 + SYMBOLS] = np.arange(2, SYMBOLS)
+_INSIDE = np.zeros(WIDTH, np.float32)
+_INSIDE[BEFORE : BEFORE + INSIDE] = 1
 
 Span = tuple[int, int, str]
 
@@ -143,20 +145,26 @@ class CharacterNetwork:
     def fresh(cls, seed: int = 0, channels: int = 8, count: int = 24) -> CharacterNetwork:
         draw = np.random.default_rng(seed).normal
         shape = (cls.WIDTH * (channels + 1), count)
-        return cls(draw(0, 0.5, (SYMBOLS, channels)), draw(0, 0.2, shape), np.zeros(count), draw(0, 0.1, 2 * count + 1))
+        values = draw(0, 0.5, (SYMBOLS, channels)), draw(0, 0.2, shape), np.zeros(count), draw(0, 0.1, 2 * count + 1)
+        return cls(*[v.astype(np.float32) for v in values])
+
+    def _taps(self) -> np.ndarray:
+        """Filters by position in the filter; the last input of each tells whether a character belongs to the run."""
+        return self.filters.reshape(self.WIDTH, self.embedding.shape[1] + 1, -1)
 
     def _layers(self, codes: np.ndarray) -> tuple[np.ndarray, ...]:
-        inside = np.zeros(codes.shape[1])
-        inside[BEFORE : BEFORE + INSIDE] = 1.0
-        inputs = np.concatenate([self.embedding[codes], np.broadcast_to(inside, codes.shape)[..., None]], axis=2)
-        steps = codes.shape[1] - self.WIDTH + 1
-        patches = np.concatenate([inputs[:, k : k + steps] for k in range(self.WIDTH)], axis=2)
-        active = np.maximum(patches @ self.filters + self.bias, 0)
-        pooled = np.concatenate([active.max(1), active.mean(1), np.ones((len(codes), 1))], axis=1)
-        return patches, active, pooled, pooled @ self.output
+        taps, steps = self._taps(), codes.shape[1] - self.WIDTH + 1
+        # A symbol adds the same to a filter wherever it stands, so that is worked out per symbol, not per character.
+        active = np.take(self.embedding @ taps[0, :-1], codes[:, :steps], axis=0)
+        for k in range(1, self.WIDTH):
+            active += np.take(self.embedding @ taps[k, :-1], codes[:, k : k + steps], axis=0)
+        active += sliding_window_view(_INSIDE, self.WIDTH) @ taps[:, -1] + self.bias
+        np.maximum(active, 0, out=active)
+        pooled = np.concatenate([active.max(1), active.mean(1), np.ones((len(codes), 1), np.float32)], axis=1)
+        return active, pooled, pooled @ self.output
 
     def logits(self, codes: np.ndarray) -> np.ndarray:
-        parts = [self._layers(codes[at : at + 2048])[3] for at in range(0, len(codes), 2048)]
+        parts = [self._layers(codes[at : at + 256])[2] for at in range(0, len(codes), 256)]
         return np.concatenate(parts) if parts else np.empty(0)
 
     def highest(self, codes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -179,20 +187,23 @@ class CharacterNetwork:
 
     def gradients(self, codes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
         """Gradients of the weighted log loss by embedding, filters, bias and output."""
-        patches, active, pooled, logit = self._layers(codes)
-        error = weights * (1 / (1 + np.exp(-np.clip(logit, -40, 40))) - labels) / len(codes)
-        count, steps = len(self.bias), active.shape[1]
-        back = np.repeat((error[:, None] * self.output[count : 2 * count] / steps)[:, None], steps, axis=1)
-        peaks = active.argmax(1)
-        rows, columns = np.ogrid[: len(codes), :count]
-        back[rows, peaks, columns] += error[:, None] * self.output[:count]
+        active, pooled, logit = self._layers(codes)
+        error = (weights * (1 / (1 + np.exp(-np.clip(logit, -40, 40))) - labels) / len(codes)).astype(np.float32)
+        count, (rows, steps, _) = len(self.bias), active.shape
+        peaks = (active == pooled[:, None, :count]).astype(np.float32)
+        back = peaks * (error[:, None] * self.output[:count] / peaks.sum(1))[:, None]
+        back += (error[:, None] * self.output[count : 2 * count] / steps)[:, None]
         back *= active > 0
-        by_patch = (back @ self.filters.T).reshape(len(codes), steps, self.WIDTH, -1)[..., :-1]
-        by_symbol = np.zeros_like(self.embedding)
+        taps, inputs = self._taps(), np.take(self.embedding, codes, axis=0)
+        by_input, by_tap, by_step = np.zeros_like(inputs), np.empty_like(taps), back.sum(0)
+        flat = back.reshape(-1, count)
         for k in range(self.WIDTH):
-            np.add.at(by_symbol, codes[:, k : k + steps], by_patch[:, :, k])
-        by_filter = patches.reshape(-1, patches.shape[2]).T @ back.reshape(-1, count)
-        return [by_symbol, by_filter, back.sum((0, 1)), pooled.T @ error]
+            by_input[:, k : k + steps] += (flat @ taps[k, :-1].T).reshape(rows, steps, -1)
+            by_tap[k, :-1] = inputs[:, k : k + steps].reshape(rows * steps, -1).T @ flat
+            by_tap[k, -1] = _INSIDE[k : k + steps] @ by_step
+        by_channel = by_input.reshape(codes.size, -1).T
+        by_symbol = np.stack([np.bincount(codes.ravel(), channel, SYMBOLS) for channel in by_channel], axis=1)
+        return [by_symbol, by_tap.reshape(self.filters.shape), by_step.sum(0), pooled.T @ error]
 
 
 def _batches(labels: np.ndarray, rng: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -296,10 +307,9 @@ def train_on(findings: DataFrame, seed: int = 0) -> CharacterNetwork | None:
         columns = ", ".join(f"{name} binary" for name in WEIGHTS)
         learned = dealt.applyInPandas(learn, f"dealt_to long, runs long, {columns}").toPandas().sort_values("dealt_to")
         means = {
-            name: np.average([np.frombuffer(w).reshape(getattr(net, name).shape) for w in learned[name]], axis=0, weights=learned["runs"])
-            for name in WEIGHTS
+            name: np.average([np.frombuffer(w, np.float32) for w in learned[name]], axis=0, weights=learned["runs"]) for name in WEIGHTS
         }
-        net = replace(net, **means)
+        net = replace(net, **{name: mean.astype(np.float32).reshape(getattr(net, name).shape) for name, mean in means.items()})
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for runs in batches:

@@ -2,6 +2,7 @@
 
 import random
 import string
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -63,3 +64,27 @@ def test_short_passwords_under_unknown_labels_are_found(spark):
     words = [f"the {word(rng, 13)} for it" for _ in range(100)]
     assert sum(map(bool, secrets.find_spans(passwords, net))) >= 80
     assert sum(map(bool, secrets.find_spans(words, net))) <= 5
+
+
+def test_gradients_equal_differences_of_the_loss_and_need_little_memory():
+    rng = np.random.default_rng(5)
+    codes, labels = rng.integers(0, secrets.SYMBOLS, (128, secrets.WIDTH)).astype(np.uint8), rng.random(128) < 0.3
+    net = secrets.CharacterNetwork.fresh(1)
+    tracemalloc.start()
+    net.gradients(codes, labels, np.ones(128))
+    assert tracemalloc.get_traced_memory()[1] < 6_000_000
+    tracemalloc.stop()
+    net = replace(net, **{name: getattr(net, name).astype(float) for name in secrets.WEIGHTS})
+
+    def loss():
+        return np.logaddexp(0, np.where(labels, -1, 1) * net.logits(codes)).mean()
+
+    for name, found in zip(secrets.WEIGHTS, net.gradients(codes, labels, np.ones(128)), strict=True):
+        values = getattr(net, name)
+        at = tuple(rng.integers(0, n) for n in values.shape)
+        losses = []
+        for step in (1e-5, -2e-5):
+            values[at] += step
+            losses.append(loss())
+        values[at] += 1e-5
+        assert abs((losses[0] - losses[1]) / 2e-5 - found[at]) < 1e-5
