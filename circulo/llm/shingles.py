@@ -16,6 +16,7 @@ import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
 BATCH_BYTES = 1 << 25
+PART_BYTES = 1 << 22
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -96,8 +97,14 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """The sorted distinct ``size``-word shingles of every text.
 
     A text with fewer words than ``size`` has one shingle, its whole sequence;
-    a text without words has none.
+    a text without words has none. Words are hashed for about ``PART_BYTES`` of text at a
+    time, as their hashes take several times the memory of the text.
     """
+    _, offsets = text_bytes(texts)
+    return [s for at, to in _cuts(offsets, PART_BYTES) for s in _shingle_sets(texts.slice(at, to - at), size)]
+
+
+def _shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     words, first = text_words(texts)
     count = max(len(words) - size + 1, 0)
     rolled = np.zeros(count, np.uint64)
@@ -117,15 +124,18 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return sets
 
 
+def _cuts(offsets: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Runs of texts of about ``most`` bytes; one longer text is a run of its own."""
+    at = 0
+    while at < len(offsets) - 1:
+        to = int(np.searchsorted(offsets, offsets[at] + most, side="right")) - 1
+        to = min(max(to, at + 1), len(offsets) - 1)
+        yield at, to
+        at = to
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``most`` bytes of ``text``; one longer text stays whole."""
     for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        _, offsets = text_bytes(batch.column("text"))
-        at = 0
-        while at < batch.num_rows:
-            to = int(np.searchsorted(offsets, offsets[at] + most, side="right")) - 1
-            to = min(max(to, at + 1), batch.num_rows)
+        for at, to in _cuts(text_bytes(batch.column("text"))[1], most):
             yield batch.slice(at, to - at)
-            at = to

@@ -1,10 +1,13 @@
 import re
 import string
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 
 from circulo.llm import near_duplicates
+from circulo.llm.shingles import shingle_sets
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -108,3 +111,12 @@ def test_differing_parities_never_exceed_differing_shingles():
         short = min(len(x), len(y))
         x, y = (np.bitwise_xor.reduce(v.reshape(-1, short)) for v in (x, y))
         assert np.bitwise_count(x ^ y).sum() <= len(np.setxor1d(a, b))
+
+
+def test_hashing_many_texts_takes_little_memory_beside_the_result():
+    texts = pa.array([" ".join(f"w{i * j % 9973}" for j in range(2000)) for i in range(1, 1501)])
+    tracemalloc.start()
+    sets = shingle_sets(texts, 4)
+    kept, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(sets) == 1500 and peak - kept < 4 * texts.nbytes
