@@ -42,6 +42,7 @@ SLICE_WORDS = 1 << 20
 PART_BITS = 1 << 30  # a broadcast part of the filter has at most 128 MB and one slice
 FREQUENT = 1 << 20  # words with an exact count on every worker, 16 MB
 TEXT_AT_ONCE = 4 << 20
+SCORED_AT_ONCE = 1 << 20  # less than is counted at once, as a part of the filter is in memory too
 STRENGTH = 300.0
 END = np.uint64(0x5DEECE66D1234567)
 
@@ -59,11 +60,11 @@ def _mixed(z: np.ndarray) -> np.ndarray:
     return z ^ (z >> np.uint64(31))
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows in groups of about TEXT_AT_ONCE bytes."""
+def _chunks(batches: Iterator[pa.RecordBatch], most: int = TEXT_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """Rows in groups of about ``most`` bytes of text."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-        group = np.cumsum(sizes) // TEXT_AT_ONCE
+        group = np.cumsum(sizes) // most
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), batch.num_rows]
         for start, stop in zip(cuts, cuts[1:], strict=False):
             if stop > start:
@@ -221,7 +222,7 @@ def _score(frequent, part, strength: float):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, held = frequent.value, part.value
-        for chunk in _chunks(batches):
+        for chunk in _chunks(batches, SCORED_AT_ONCE):
             words, size = Words.of(chunk["text"]), chunk.num_rows
             counts = known.of(words.hashes)
             share = known.share(counts)
@@ -273,7 +274,9 @@ def _parts(table: DataFrame, slices: int) -> Iterator[Part]:
     sizes = np.full(slices, 64)  # slices that nothing fell into are empty
     for row in table.select("slice", "size").collect():
         sizes[row["slice"]] = row["size"]
-    group = np.cumsum(sizes) // PART_BITS
+    # All parts are about as large: a full one and a small rest would take more memory for as many passes.
+    number_of_parts = -(-int(sizes.sum()) // PART_BITS)
+    group = (np.cumsum(sizes) - sizes) * number_of_parts // sizes.sum()
     for number in np.unique(group):
         own = np.flatnonzero(group == number)
         first, last = int(own[0]), int(own[-1])

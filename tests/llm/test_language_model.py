@@ -89,6 +89,14 @@ def test_filter_gives_counts_back_within_half_an_octave():
     assert (part.counts(keys[20_000:]) > 0).mean() < 0.004
 
 
+def test_filter_is_cut_into_even_parts(spark, monkeypatch):
+    monkeypatch.setattr(lm, "PART_BITS", 5120)
+    table = spark.createDataFrame([(i, 512, bytes([i] * 64)) for i in range(11)], "slice int, size long, bits binary")
+    parts = list(lm._parts(table, 11))
+    assert [(p.first, len(p.sizes)) for p in parts] == [(0, 6), (6, 5)]
+    assert b"".join(p.bits.tobytes() for p in parts) == b"".join(bytes([i] * 64) for i in range(11))
+
+
 ROWS = [(1, "One two  two\tTHREE\n"), (1, "One two  two\tTHREE\n"), (2, None), (3, ""), (4, " \r\n "), (None, "one É é x"), (5, "two " * 3000), (7, "İ one")]
 
 
