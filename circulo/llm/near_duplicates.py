@@ -21,7 +21,8 @@ How large groups stay cheap, with every link between different texts kept:
   link. Such pairs are told apart while they are proposed: a bit per bucket of
   shingles says whether the bucket holds an odd number of them, and two sets
   differ in at least as many shingles as these bits differ. Only pairs that may
-  still link leave that join.
+  still link leave that join. Shingles with few members propose few pairs, so these
+  are looked at afterwards and the members go without the bits.
 
 Defined cases: texts are lower-cased in ``A-Z``; null, empty and blank texts have
 no shingle and link with nothing; a text shorter than a shingle is one
@@ -46,6 +47,7 @@ FREQUENT_FROM = 20
 FREQUENT_LIMIT = 100_000
 FILTER_BITS = 1 << 29
 BLOCK_ROWS = 2000
+FEW_MEMBERS = 16  # so many members propose pairs that take less room than their parities
 ORDER_SALTS = (0x5851F42D4C957F2D, 0x14057B7EF767814F)
 
 Batches = Iterator[pa.RecordBatch]
@@ -252,10 +254,26 @@ def _pairs_apart(shared: DataFrame, described: DataFrame, groups: DataFrame, scr
     placed = placed.join(of_hub, F.col("hub.doc_id") == F.col("hub_id"), "left")
     placed = scratch.write(placed.withColumn("hub_root", F.coalesce("hub_root", "hub.doc_id")), "placed")
     members = placed.groupBy("shingle").agg(F.count("*").alias("members"), F.max(F.col("root") != F.col("hub_root")).alias("open"))
-    blocks = members.filter("open").select("shingle", F.ceil(F.col("members") / BLOCK_ROWS).cast("int").alias("blocks"))
-    parity = described.select("doc_id", "n", "parity").distinct()
-    placed = scratch.write(placed.join(blocks, "shingle").join(parity, ["doc_id", "n"]), "open")
+    blocks = members.filter("open").select("shingle", F.ceil(F.col("members") / BLOCK_ROWS).cast("int").alias("blocks"), "members")
+    placed = scratch.write(placed.join(blocks, "shingle"), "open")
+    crowded = placed.filter(F.col("members") > FEW_MEMBERS)
+    few = scratch.write(_proposed(placed.filter(F.col("members") <= FEW_MEMBERS), percent).select(*_ids()).distinct(), "few-pairs")
 
+    wanted = few.select(F.explode(F.array("a", "b")).alias("doc_id")).unionByName(crowded.select("doc_id")).distinct()
+    parity = described.select("doc_id", "n", "parity").join(wanted, "doc_id", "left_semi").distinct()
+    parity = scratch.write(parity, "parity")
+    few = few.join(parity.alias("x"), F.col("a") == F.col("x.doc_id")).join(parity.alias("y"), F.col("b") == F.col("y.doc_id"))
+    near = _near_enough(percent, "x", "y")
+    many = _proposed(crowded.join(parity, ["doc_id", "n"]), percent).filter(near).select(*_ids())
+    return few.filter(near).select("a", "b").unionByName(many).distinct()
+
+
+def _ids() -> list[Column]:
+    return [F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")]
+
+
+def _proposed(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs (x, y) of members of one shingle that lie apart and whose positions leave room for a link."""
     outside = placed.filter("root != hub_root").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     others = placed.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     apart = (F.col("x.root") != F.col("y.root")) & (
@@ -263,9 +281,7 @@ def _pairs_apart(shared: DataFrame, described: DataFrame, groups: DataFrame, scr
     )
     tested = F.col("y.doc_id") == F.col("x.hub.doc_id")
     same = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.block") == F.col("y.block"))
-    pairs = outside.alias("x").join(others.alias("y"), same & apart & ~tested & _may_link(percent, "x", "y"))
-    pairs = pairs.filter(_near_enough(percent, "x", "y"))
-    return pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+    return outside.alias("x").join(others.alias("y"), same & apart & ~tested & _may_link(percent, "x", "y"))
 
 
 def one_per_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

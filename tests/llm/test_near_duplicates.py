@@ -102,6 +102,16 @@ def test_edited_copies_of_one_template_are_told_apart_before_their_sets_are_fetc
     assert fetched[1] < len(rows)
 
 
+def test_members_of_shingles_go_without_parities(spark, monkeypatch):
+    written, write = {}, near_duplicates.Scratch.write
+    monkeypatch.setattr(near_duplicates.Scratch, "write", lambda self, df, name: written.setdefault(name, write(self, df, name)))
+    monkeypatch.setattr(near_duplicates, "FEW_MEMBERS", 6)
+    rows = corpus()
+    found = near_duplicates.link_documents(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == brute_force(rows, 4, 85)
+    assert "parity" not in written["open"].columns
+
+
 def test_differing_parities_never_exceed_differing_shingles():
     rng = np.random.default_rng(3)
     for size in (1, 40, 700):
