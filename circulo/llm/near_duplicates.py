@@ -66,10 +66,16 @@ def _prefix(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndar
     return np.concatenate([shingles[~late][:need], shingles[late]])[:need]
 
 
+def _reordered(shingles: np.ndarray, salt: int) -> np.ndarray:
+    return np.sort(mix(shingles ^ np.uint64(salt)))
+
+
 def _under_order(shingles: np.ndarray, frequent: np.ndarray, percent: int, salt: int) -> np.ndarray:
-    """Prefix under another order, as 32-bit codes: equal shingles keep equal codes."""
-    other = np.sort(mix(shingles ^ np.uint64(salt)))
-    codes = _prefix(other, np.sort(mix(frequent ^ np.uint64(salt))), percent)
+    """Prefix under another order, as 32-bit codes: equal shingles keep equal codes.
+
+    ``frequent`` is given in that order, as it is much longer than most sets.
+    """
+    codes = _prefix(_reordered(shingles, salt), frequent, percent)
     return (codes >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
@@ -126,12 +132,13 @@ def _fetch(size: int, percent: int, frequent: np.ndarray, wanted: np.ndarray) ->
     """Whole sets and their prefixes under the other orders, for documents whose slot is wanted."""
 
     def run(batches: Batches) -> Batches:
+        late = {salt: _reordered(frequent, salt) for salt in ORDER_SALTS}
         for batch in batches:
             slots = batch.column("slot").to_numpy()
             asked = (wanted[slots >> 6] >> (slots & 63).astype(np.uint64)) & np.uint64(1)
             for part in small_batches([batch.filter(pa.array(asked.astype(bool)))]):
                 sets = shingle_sets(part.column("text"), size)
-                orders = [[_under_order(s, frequent, percent, salt) for s in sets] for salt in ORDER_SALTS]
+                orders = [[_under_order(s, late[salt], percent, salt) for s in sets] for salt in ORDER_SALTS]
                 lists = [_lists(sets, pa.int64()), *[_lists(o, pa.int32()) for o in orders]]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *lists], ["id", "shingles", "order1", "order2"])
 

@@ -130,3 +130,14 @@ def test_hashing_many_texts_takes_little_memory_beside_the_result():
     kept, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert len(sets) == 1500 and peak - kept < 4 * texts.nbytes
+
+
+def test_frequent_shingles_are_ordered_once_for_all_texts(monkeypatch):
+    lengths, mix = [], near_duplicates.mix
+    monkeypatch.setattr(near_duplicates, "mix", lambda x: lengths.append(len(x)) or mix(x))
+    frequent = np.arange(5000, dtype=np.uint64)
+    texts = pa.array([f"text number {i} has a few words" for i in range(50)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(50)), texts, pa.array([0] * 50)], ["doc_id", "text", "slot"])
+    fetched = list(near_duplicates._fetch(4, 85, frequent, np.ones(1, np.uint64))(iter([batch, batch])))
+    assert sum(b.num_rows for b in fetched) == 100
+    assert sum(n == 5000 for n in lengths) == len(near_duplicates.ORDER_SALTS)
