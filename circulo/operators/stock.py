@@ -6,8 +6,12 @@ and running totals of the events tell how many loans are open at any time.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -126,15 +130,55 @@ def branch_transfers(t: Tables, min_loans: int = 3) -> DataFrame:
 
 # ---------------------------------------------------------------- books lent together
 
-BOOKS_AT_ONCE = 512
+# Books are dealt to so many blocks, whatever their number: a student's books are sent once to each block that holds one of them.
+BLOCKS = 32
+# Mean number of a block's rows (student and book) that are counted at once.
+BOOKS_AT_ONCE = 1_000_000
+
+
+def _most_shared(k: int, slices: int) -> Callable[[pa.Table], pa.Table]:
+    """For each book of a block, the ``k`` books of a slice that most of its borrowers share, with exact counts.
+
+    A row holds one student's books in the block and in the slice.
+    """
+
+    def run(students: pa.Table) -> pa.Table:
+        ones, others = (students.column(c).combine_chunks() for c in ("ones", "others"))
+        books, starts = others.flatten().to_numpy(), np.concatenate([[0], np.cumsum(pc.list_value_length(others).to_numpy())])
+        number, at = students.column("slice")[0].as_py(), books // slices
+        one, row = ones.flatten().to_numpy(), pc.list_parent_indices(ones).to_numpy()
+        order = np.argsort(one, kind="stable")
+        one, row = one[order], row[order]
+        first = np.flatnonzero(np.diff(one, prepend=-1))
+        found = []
+        for begin, end in zip(first, [*first[1:], len(one)], strict=True):
+            lists = np.concatenate([at[starts[r] : starts[r + 1]] for r in row[begin:end]])
+            # Counting by place is faster where most places occur, sorting where few do.
+            if 8 * len(lists) > lists.max():
+                counts = np.bincount(lists)
+                places = np.flatnonzero(counts)
+                counts = counts[places]
+            else:
+                places, counts = np.unique(lists, return_counts=True)
+            places = places * slices + number
+            places, counts = places[places != one[begin]], counts[places != one[begin]]
+            if len(places) > k:
+                best = np.argpartition(places - counts * (places.max() + 1), k)[:k]
+                places, counts = places[best], counts[best]
+            found.append((np.full(len(places), one[begin]), places, counts))
+        columns = [np.concatenate(c).astype(np.int64) for c in zip(*found, strict=True)]
+        return pa.table(dict(zip(("one", "other", "shared_students"), columns, strict=True)))
+
+    return run
 
 
 def also_borrowed(t: Tables, k: int = 8) -> DataFrame:
     """For each book, the ``k`` books that most of its borrowers borrowed as well.
 
-    Books are numbered by title, so that pairs of small numbers are counted and ties settled without any text.
-    A student with many books is cut into blocks of them, and each pair of blocks is a group
-    of its own in the join: no task gets all pairs of one student.
+    Books are numbered by title, so that ties are settled without any text. Pairs of books are never
+    shuffled, as a busy student has as many as the square of their books. Instead each group
+    gets the students' lists of books for one block and one slice of all books, counts every pair between the
+    two, and keeps the best ``k`` of each book. More loans make more slices, so groups keep their size.
     """
     scratch = Scratch(t.spark, "also-borrowed")
     titles = t.books.groupBy("book_id").agg(F.min("title").alias("title"))
@@ -142,15 +186,15 @@ def also_borrowed(t: Tables, k: int = 8) -> DataFrame:
     lent = t.loans.select("student_id", "copy_id").join(t.students.select("student_id"), "student_id", "left_semi")
     lent = lent.join(t.book_copies.select("copy_id", "book_id"), "copy_id").join(books.select("book_id", "place"), "book_id")
     lent = scratch.write(lent.select("student_id", "place").distinct(), "lent")
-    sizes = lent.groupBy("student_id").agg(F.ceil(F.count("*") / BOOKS_AT_ONCE).cast("int").alias("blocks")).filter("blocks > 0")
-    rows = lent.join(sizes, "student_id").withColumn("own", F.pmod(F.hash("place"), F.col("blocks")))
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    left = rows.select("student_id", F.col("place").alias("one"), F.col("own").alias("a"), every.alias("b"))
-    right = rows.select("student_id", F.col("place").alias("other"), every.alias("a"), F.col("own").alias("b"))
-    pairs = left.join(right, ["student_id", "a", "b"]).filter("one < other").groupBy("one", "other")
-    pairs = scratch.write(pairs.agg(F.count("*").alias("shared_students")), "pairs")
-    both = pairs.unionByName(pairs.select(F.col("other").alias("one"), F.col("one").alias("other"), "shared_students"))
-    top = top_k_per_group(both, ["one"], [F.desc("shared_students"), "other"], k, "rank")
+    slices = -(-lent.count() // BOOKS_AT_ONCE) or 1
+
+    def dealt(parts: int, part: str, name: str) -> DataFrame:
+        return lent.groupBy("student_id", F.pmod("place", F.lit(parts)).alias(part)).agg(F.collect_list("place").alias(name))
+
+    lists = dealt(BLOCKS, "block", "ones").join(dealt(slices, "slice", "others"), "student_id").drop("student_id")
+    schema = "one long, other long, shared_students long"
+    pairs = scratch.write(lists.groupBy("block", "slice").applyInArrow(_most_shared(int(k), slices), schema), "pairs")
+    top = top_k_per_group(pairs, ["one"], [F.desc("shared_students"), "other"], k, "rank")
     named = top.join(books.select(F.col("place").alias("one"), "book_id"), "one")
     others = books.select(F.col("place").alias("other"), F.col("book_id").alias("other_book_id"), F.col("title").alias("other_title"))
     return named.join(others, "other").select("book_id", F.col("rank").cast("int").alias("rank"), "other_book_id", "other_title", "shared_students")

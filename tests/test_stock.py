@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import pytest
 
@@ -135,3 +136,25 @@ def test_also_borrowed(spark, folder, block, request, monkeypatch):
         best = sorted(others, key=lambda o: (-others[o], titles[o], o))[:8]
         want |= {(book, rank, o, titles[o], others[o]) for rank, o in enumerate(best, 1)}
     assert {tuple(r) for r in stock.also_borrowed(t).collect()} == want and want
+
+
+def test_books_of_a_busy_student_are_not_paired_one_by_one(spark, monkeypatch):
+    books = [(f"b{i:03}", f"Title {i % 7}") for i in range(300)]
+    lent = {"busy": range(300), "other": range(0, 300, 50)}
+    tables = {
+        "books": spark.createDataFrame(books, "book_id string, title string"),
+        "book_copies": spark.createDataFrame([(f"c{b}", b) for b, _ in books], "copy_id string, book_id string"),
+        "students": spark.createDataFrame([(s,) for s in lent], "student_id string"),
+        "loans": spark.createDataFrame([(s, f"cb{i:03}") for s, of in lent.items() for i in of], "student_id string, copy_id string"),
+    }
+    written, write = {}, stock.Scratch.write
+
+    def counted(self, df, name, *args):
+        out = write(self, df, name, *args)
+        written[name] = out.count()
+        return out
+
+    monkeypatch.setattr(stock.Scratch, "write", counted)
+    found = stock.also_borrowed(SimpleNamespace(spark=spark, **tables), k=5).collect()
+    assert written["pairs"] == len(found) == 300 * 5
+    assert {r.other_book_id for r in found if r.book_id == "b000" and r.shared_students == 2} == {f"b{i:03}" for i in range(50, 300, 50)}
