@@ -39,6 +39,7 @@ KINDS = ("assign", "access", "hex", "learned")
 ASSIGN = re.compile(
     r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 )
+ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 MIN_RUN = 12
@@ -48,6 +49,7 @@ BEFORE, INSIDE, AFTER = 20, 36, 8
 WIDTH = BEFORE + INSIDE + AFTER
 STEP = INSIDE // 2
 PART_WINDOWS = 16
+JOINED_CHARS = 100_000
 GROUP_RUNS = 50_000
 ROUNDS = 2
 PER_UNIT = 100
@@ -65,11 +67,27 @@ _INSIDE[BEFORE : BEFORE + INSIDE] = 1
 Span = tuple[int, int, str]
 
 
-def pattern_spans(text: str) -> list[Span]:
-    """(start, end, kind) of all pattern findings, by start and then kind."""
-    found = [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
-    found += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text)]
-    found += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
+def run_spans(text: str) -> list[tuple[int, int]]:
+    """(start, end) of every run of key characters that is long enough for a secret."""
+    return [m.span() for m in RUN.finditer(text)]
+
+
+def pattern_spans(text: str, runs: list[tuple[int, int]] | None = None) -> list[Span]:
+    """(start, end, kind) of all pattern findings, by start and then kind.
+
+    Every finding has a run in it, so nothing else is searched where there are none. ``runs`` are those of
+    :func:`run_spans`, if already known.
+    """
+    runs = run_spans(text) if runs is None else runs
+    if not runs:
+        return []
+    found = [(m.start(), m.end(), "access") for m in ACCESS.finditer(text)]
+    for start, end in runs:
+        found += [(m.start(), m.end(), "hex") for m in HEX.finditer(text, start, end)]
+    # Looking for the words first is far faster than this pattern, and most texts have none.
+    lower = text.lower()
+    if any(word in lower for word in ASSIGN_WORDS):
+        found += [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
@@ -111,22 +129,47 @@ def _covered(stretches: Iterable[tuple[int, int]], spans: list[Span]) -> Iterato
         yield start, end, furthest > start
 
 
-def _runs(text: str, spans: list[Span]) -> Iterator[tuple[int, int, bool]]:
-    """(start, end, covered) of every candidate run."""
-    return _covered((m.span() for m in RUN.finditer(text)), spans)
+def _runs(text: str, spans: list[Span], runs: list[tuple[int, int]] | None = None) -> Iterator[tuple[int, int, bool]]:
+    """(start, end, covered) of every candidate run; ``runs`` as in :func:`pattern_spans`."""
+    return _covered(run_spans(text) if runs is None else runs, spans)
 
 
-def _parts(text: str) -> Iterator[tuple[int, int]]:
+def _parts(runs: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
     """All candidate runs, those of more than ``PART_WINDOWS`` windows in overlapping parts."""
     most = INSIDE + STEP * (PART_WINDOWS - 1)
-    for m in RUN.finditer(text):
-        start, end = m.span()
+    for start, end in runs:
         while end - start > most:
             yield start, start + most
             start += most - STEP
         yield start, end
 
 
+def _windows_of_texts(
+    found: Iterable[tuple[str, list[tuple[int, int, bool]]]],
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(text number, start, end, covered) of the runs of texts, one row each, with their windows as in :func:`_windows`.
+
+    Texts are joined up to about ``JOINED_CHARS`` characters, as most have too few runs to be worth their own arrays.
+    """
+    gap = "\0" * BEFORE  # so that no window sees the next text
+
+    def windows() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        *rows, offsets = np.array(runs).T
+        return np.array(rows), *_windows(gap.join(texts), rows[1] + offsets, rows[2] + offsets)
+
+    texts, runs, size = [], [], 0
+    for i, (text, own) in enumerate(found):
+        if own:
+            runs += [(i, *run, size) for run in own]
+            texts.append(text)
+            size += len(text) + len(gap)
+        if size >= JOINED_CHARS:
+            yield windows()
+            texts, runs, size = [], [], 0
+    if runs:
+        yield windows()
+
+
 @dataclass
 class CharacterNetwork:
     """Embedding, one convolution, max and mean pooling, one logistic output."""
@@ -153,14 +196,17 @@ class CharacterNetwork:
         return self.filters.reshape(self.WIDTH, self.embedding.shape[1] + 1, -1)
 
     def _layers(self, codes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Activations by position, window and filter; what is pooled from them by window; and the logits."""
         taps, steps = self._taps(), codes.shape[1] - self.WIDTH + 1
+        # Positions come first, so that pooling goes through memory in long stretches.
+        symbols = np.ascontiguousarray(codes.T)
         # A symbol adds the same to a filter wherever it stands, so that is worked out per symbol, not per character.
-        active = np.take(self.embedding @ taps[0, :-1], codes[:, :steps], axis=0)
+        active = np.take(self.embedding @ taps[0, :-1], symbols[:steps], axis=0)
         for k in range(1, self.WIDTH):
-            active += np.take(self.embedding @ taps[k, :-1], codes[:, k : k + steps], axis=0)
-        active += sliding_window_view(_INSIDE, self.WIDTH) @ taps[:, -1] + self.bias
+            active += np.take(self.embedding @ taps[k, :-1], symbols[k : k + steps], axis=0)
+        active += (sliding_window_view(_INSIDE, self.WIDTH) @ taps[:, -1] + self.bias)[:, None]
         np.maximum(active, 0, out=active)
-        pooled = np.concatenate([active.max(1), active.mean(1), np.ones((len(codes), 1), np.float32)], axis=1)
+        pooled = np.concatenate([active.max(0), active.mean(0), np.ones((len(codes), 1), np.float32)], axis=1)
         return active, pooled, pooled @ self.output
 
     def logits(self, codes: np.ndarray) -> np.ndarray:
@@ -189,11 +235,12 @@ class CharacterNetwork:
         """Gradients of the weighted log loss by embedding, filters, bias and output."""
         active, pooled, logit = self._layers(codes)
         error = (weights * (1 / (1 + np.exp(-np.clip(logit, -40, 40))) - labels) / len(codes)).astype(np.float32)
-        count, (rows, steps, _) = len(self.bias), active.shape
-        peaks = (active == pooled[:, None, :count]).astype(np.float32)
-        back = peaks * (error[:, None] * self.output[:count] / peaks.sum(1))[:, None]
-        back += (error[:, None] * self.output[count : 2 * count] / steps)[:, None]
+        count, (steps, rows, _) = len(self.bias), active.shape
+        peaks = (active == pooled[:, :count]).astype(np.float32)
+        back = peaks * (error[:, None] * self.output[:count] / peaks.sum(0))
+        back += error[:, None] * self.output[count : 2 * count] / steps
         back *= active > 0
+        back = np.ascontiguousarray(back.swapaxes(0, 1))
         taps, inputs = self._taps(), np.take(self.embedding, codes, axis=0)
         by_input, by_tap, by_step = np.zeros_like(inputs), np.empty_like(taps), back.sum(0)
         flat = back.reshape(-1, count)
@@ -263,16 +310,16 @@ def pattern_findings(docs: DataFrame) -> DataFrame:
     """All candidate runs of all documents with their labels: ``codes`` binary, their windows; ``secret`` boolean.
     Each part of a very long run has its own label. ``place`` is a hash of where the run stands."""
 
+    def labelled(text: str) -> tuple[str, list[tuple[int, int, bool]]]:
+        runs = run_spans(text)
+        return text, list(_covered(_parts(runs), pattern_spans(text, runs)))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seeds = mix(batch.column("seed").to_numpy().view(np.uint64))
-            for text, seed in zip(batch.column("text").to_pylist(), seeds, strict=True):
-                runs = list(_covered(_parts(text), pattern_spans(text)))
-                if not runs:
-                    continue
-                starts, ends, covered = np.array(runs).T
-                codes, first = _windows(text, starts, ends)
-                places = mix(seed + starts.astype(np.uint64)).view(np.int64)
+            texts = batch.column("text").to_pylist()
+            for (numbers, starts, _, covered), codes, first in _windows_of_texts(map(labelled, texts)):
+                places = mix(seeds[numbers] + starts.astype(np.uint64)).view(np.int64)
                 own = [codes[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
                 columns = [pa.array(places), pa.array(own, pa.binary()), pa.array(covered.astype(bool))]
                 yield pa.RecordBatch.from_arrays(columns, ["place", "codes", "secret"])
@@ -328,21 +375,20 @@ def train_on(findings: DataFrame, seed: int = 0) -> CharacterNetwork | None:
 
 def find_spans(texts: list[str | None], net: CharacterNetwork | None) -> list[list[Span]]:
     """All findings of each text, by start and then kind."""
-    spans = [pattern_spans(text or "") for text in texts]
+    texts = [text or "" for text in texts]
+    runs = [run_spans(text) for text in texts]
+    spans = [pattern_spans(text, own) for text, own in zip(texts, runs, strict=True)]
     if net is not None:
-        runs, codes, counts = [], [], []
-        for i, text in enumerate(texts):
-            own = [(start, end) for start, end, covered in _runs(text or "", spans[i]) if not covered]
-            if own:
-                windows, first = _windows(text, *np.array(own).T)
-                runs += [(i, start, end) for start, end in own]
-                codes.append(windows)
-                counts.append(np.diff(first))
-        if runs:
-            first = np.concatenate([[0], np.cumsum(np.concatenate(counts))])
+        others = (
+            (text, [run for run in _runs(text, known, own) if not run[2]])
+            for text, known, own in zip(texts, spans, runs, strict=True)
+        )
+        if groups := list(_windows_of_texts(others)):
+            rows, codes, firsts = zip(*groups, strict=True)
+            first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(f) for f in firsts]))])
             scores = net.probabilities(net.highest(np.concatenate(codes), first))
-            for k in np.flatnonzero(scores >= net.threshold):
-                spans[runs[k][0]].append((*runs[k][1:], "learned"))
+            for i, start, end, _ in np.concatenate(rows, axis=1)[:, scores >= net.threshold].T.tolist():
+                spans[i].append((start, end, "learned"))
     return [sorted(own, key=lambda s: (s[0], KINDS.index(s[2]))) for own in spans]
 
 

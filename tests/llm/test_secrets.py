@@ -88,3 +88,25 @@ def test_gradients_equal_differences_of_the_loss_and_need_little_memory():
             losses.append(loss())
         values[at] += 1e-5
         assert abs((losses[0] - losses[1]) / 2e-5 - found[at]) < 1e-5
+
+
+def test_assignments_are_only_looked_for_where_their_words_stand(monkeypatch):
+    key = "0123456789abcdef"  # made up for the test
+    assert secrets.pattern_spans(f"my ToKen: {key}") == [(3, 26, "assign"), (10, 26, "hex")]
+    monkeypatch.setattr(secrets, "ASSIGN", None)
+    assert secrets.pattern_spans(f"my value: {key}") == [(10, 26, "hex")]
+    monkeypatch.setattr(secrets, "HEX", None)
+    assert secrets.pattern_spans("password: short") == secrets.pattern_spans("") == []
+
+
+def test_texts_joined_for_speed_do_not_see_each_other(monkeypatch):
+    texts = ["begins/with/a/run", "", "short words only", "in\0the middle_of_one here", "x" * 100, "ends with_another_run"]
+    found = [(text, [(*run, False) for run in secrets.run_spans(text)]) for text in texts]
+    alone = [secrets._windows(text, *np.array(runs)[:, :2].T)[0] for text, runs in found if runs]
+    for most in (1, 60, 100_000):
+        monkeypatch.setattr(secrets, "JOINED_CHARS", most)
+        rows, codes, _ = zip(*secrets._windows_of_texts(found), strict=True)
+        assert np.array_equal(np.concatenate(codes), np.concatenate(alone))
+        assert [(i, s, e) for i, s, e, _ in np.concatenate(rows, axis=1).T.tolist()] == [
+            (i, s, e) for i, (_, runs) in enumerate(found) for s, e, _ in runs
+        ]
