@@ -1,12 +1,17 @@
 """Student account views, computed for every student at once.
 
 Each view is the per-student screen of the circulation desk turned into a
-table keyed by student. Positions in histories come from
-:func:`~circulo.functions.ranking.rank_within`, which splits a student with a
-very long history across tasks instead of sorting it in one. It reads its rows
-twice, so they are joined and written once before, and titles are added after.
+table keyed by student. Positions in histories come from one window per student,
+but students with more than ``LONG_HISTORY`` rows go through
+:func:`~circulo.functions.ranking.rank_within`, which splits them
+across tasks instead of sorting each in one. Rows are counted before they are
+numbered, so they are joined and written once before, and titles are added after.
 
 To look up one student, pass ``tables.for_student(university_id)``.
+
+Views of the same loans or fines can share them: pass ``held`` from :func:`held_loans`, ``loans`` from
+:func:`loans_of_students` or ``fines`` from :func:`fines_of_students`, written once with
+:func:`~circulo.sources.storage.materialize`.
 """
 
 from __future__ import annotations
@@ -23,6 +28,20 @@ from circulo.sources.storage import materialize
 from circulo.sources.tables import Tables
 
 
+LONG_HISTORY = 100_000
+
+
+def _newest_first(rows: DataFrame, time: str, key: str) -> DataFrame:
+    """``rows`` with their position in their student's history; ``rows`` must be cheap to read more than once."""
+    order = [F.desc(time), F.desc(key)]
+    long = rows.groupBy("student_id").count().filter(F.col("count") > LONG_HISTORY).select("student_id")
+    long = materialize(long, "long_histories")
+    usual = rows.join(long, "student_id", "left_anti")
+    usual = usual.withColumn("position", F.row_number().over(Window.partitionBy("student_id").orderBy(*order)))
+    split = rank_within(rows.join(long, "student_id", "left_semi"), ["student_id"], order, F.date_trunc("day", time), descending=True)
+    return usual.unionByName(split)
+
+
 def _student_keys(t: Tables) -> DataFrame:
     return t.students.select("student_id", "university_id")
 
@@ -58,11 +77,17 @@ def _held_loans(t: Tables, as_of: datetime | str | None, policy: Policy) -> Data
     )
 
 
+def held_loans(t: Tables, as_of: datetime | str | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Active loans of known students with their books, the overdue flag and the fine so far."""
+    return _held_loans(t, as_of, policy).join(t.students.select("student_id"), "student_id", "left_semi")
+
+
 def borrowed_books(
-    t: Tables, as_of: datetime | str | None = None, policy: Policy = DEFAULT_POLICY
+    t: Tables, as_of: datetime | str | None = None, policy: Policy = DEFAULT_POLICY, held: DataFrame | None = None
 ) -> DataFrame:
     """Every student's active loans, with the overdue flag and fine so far (whole days)."""
-    rows = _held_loans(t, as_of, policy).join(_student_keys(t), "student_id")
+    held = _held_loans(t, as_of, policy) if held is None else held
+    rows = held.join(_student_keys(t), "student_id")
     # The borrowing limit keeps a student's active loans few enough for one window.
     order = Window.partitionBy("student_id").orderBy(F.asc("due_at"), F.desc("issued_at"), F.asc("transaction_id"))
     return rows.withColumn("position", F.row_number().over(order)).select(
@@ -95,14 +120,14 @@ BOOK_FIELDS = [
 
 
 def borrow_allowance(
-    t: Tables, as_of: datetime | str | None = None, policy: Policy = DEFAULT_POLICY
+    t: Tables, as_of: datetime | str | None = None, policy: Policy = DEFAULT_POLICY, held: DataFrame | None = None
 ) -> DataFrame:
     """Active loans held against the limit, with the list of them, for every student.
 
     The nested list holds only active loans, which the borrowing limit keeps short.
     Sorting uses a struct whose fields are the sort keys in order.
     """
-    held = _held_loans(t, as_of, policy).join(t.students.select("student_id"), "student_id", "left_semi")
+    held = held_loans(t, as_of, policy) if held is None else held
     key = F.struct(
         F.col("due_at").alias("k1"),
         (-F.unix_micros("issued_at")).alias("k2"),
@@ -123,17 +148,17 @@ def borrow_allowance(
     )
 
 
-def loan_history(t: Tables) -> DataFrame:
-    """Every loan of every student, newest first, with the amount of its fine or 0."""
+def loans_of_students(t: Tables) -> DataFrame:
+    """Every loan with its student, copy, the ID of its book and the sum of its fines, if any."""
     fine = t.fines.groupBy("transaction_id").agg(F.sum("amount").alias("fine_amount"))
     rows = t.loans.join(_student_keys(t), "student_id").join(_catalogued_copies(t), "copy_id")
-    ranked = rank_within(
-        materialize(rows.join(fine, "transaction_id", "left"), "loan_history"),
-        ["student_id"],
-        [F.desc("created_at"), F.desc("transaction_id")],
-        F.date_trunc("day", "created_at"),
-        descending=True,
-    )
+    return rows.join(fine, "transaction_id", "left")
+
+
+def loan_history(t: Tables, loans: DataFrame | None = None) -> DataFrame:
+    """Every loan of every student, newest first, with the amount of its fine or 0."""
+    loans = materialize(loans_of_students(t), "loan_history") if loans is None else loans
+    ranked = _newest_first(loans, "created_at", "transaction_id")
     return ranked.join(t.books.select("book_id", "title", "author"), "book_id").select(
         "university_id",
         "student_id",
@@ -151,21 +176,19 @@ def loan_history(t: Tables) -> DataFrame:
     )
 
 
-def fines_of_students(t: Tables) -> DataFrame:
+def fines_of_students(t: Tables, loans: DataFrame | None = None) -> DataFrame:
     """Every fine with its student, copy and the ID of its book."""
+    if loans is not None:
+        keys = ["transaction_id", "student_id", "copy_id", "university_id", "book_id", "accession_no"]
+        return t.fines.join(loans.select(*keys), "transaction_id")
     loans = t.loans.select("transaction_id", "student_id", "copy_id").join(_student_keys(t), "student_id")
     return t.fines.join(loans, "transaction_id").join(_catalogued_copies(t), "copy_id")
 
 
-def student_fines(t: Tables) -> DataFrame:
+def student_fines(t: Tables, fines: DataFrame | None = None) -> DataFrame:
     """Every fine with its loan, copy and book, newest first per student."""
-    ranked = rank_within(
-        materialize(fines_of_students(t), "student_fines"),
-        ["student_id"],
-        [F.desc("assessed_at"), F.desc("fine_id")],
-        F.date_trunc("day", "assessed_at"),
-        descending=True,
-    )
+    fines = materialize(fines_of_students(t), "student_fines") if fines is None else fines
+    ranked = _newest_first(fines, "assessed_at", "fine_id")
     return ranked.join(t.books.select("book_id", "title"), "book_id").select(
         "university_id",
         "student_id",
@@ -181,10 +204,10 @@ def student_fines(t: Tables) -> DataFrame:
     )
 
 
-def outstanding_balance(t: Tables) -> DataFrame:
+def outstanding_balance(t: Tables, fines: DataFrame | None = None) -> DataFrame:
     """Each student's total of fines not yet paid; part payments are not subtracted."""
     owed = (
-        fines_of_students(t)
+        (fines_of_students(t) if fines is None else fines)
         .filter(F.col("fine_status") != "PAID")
         .groupBy("student_id")
         .agg(F.sum("amount").alias("owed"), F.count(F.lit(1)).alias("n"))

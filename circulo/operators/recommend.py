@@ -174,17 +174,19 @@ def recommendations(t: Tables, k: int = DEFAULT_POLICY.list_size, policy: Policy
     n_held = scratch.write(n_held, "held")
     longest = int(k) + (n_held.agg(F.max("n_held")).first()[0] or 0)
 
-    profiles = students.select(*PROFILE).distinct()
+    # Written, as it is small and used several times below.
+    profiles = scratch.write(students.select(*PROFILE).distinct(), "profiles")
     in_category = books.filter(F.col("category").isNotNull())
     bonuses = _profile_bonuses(t, profiles, in_category.select("category").distinct(), policy)
     by_category = top_k_per_group(in_category.withColumn("key", F.col("category")), ["key"], _best_first(), longest)
+    by_category = scratch.write(by_category.select("key", "place", "score", "position"), "by_category")
     overall = top_k_per_group(books.withColumn("key", F.lit(ANY_CATEGORY)), ["key"], _best_first(), longest)
     offered = bonuses.withColumnRenamed("category", "key").unionByName(
         profiles.select("*", F.lit(ANY_CATEGORY).alias("key"), F.lit(0).alias("bonus"))
     )
     # A book on both lists scores with its bonus, so the larger score is the right one.
     by_profile = (
-        offered.join(by_category.unionByName(overall), "key")
+        offered.join(by_category.unionByName(overall.select(*by_category.columns)), "key")
         .groupBy(*PROFILE, "place")
         .agg(F.max(F.col("score") + F.col("bonus")).alias("score"))
     )

@@ -15,13 +15,17 @@ from circulo.functions.common import money
 from circulo.operators.accounts import (
     borrow_allowance,
     borrowed_books,
+    fines_of_students,
+    held_loans,
     latest_notifications,
     loan_history,
+    loans_of_students,
     outstanding_balance,
     student_fines,
 )
 from circulo.operators.recommend import recommendations
 from circulo.policy import DEFAULT_POLICY, Policy
+from circulo.sources.storage import materialize
 from circulo.sources.tables import Tables
 
 OWN_COLUMNS = ("student_id", "university_id", "position", "paid_at")
@@ -51,8 +55,11 @@ def account_items(t: Tables, as_of: datetime | str | None = None, policy: Policy
     Sections are ``summary`` (one item per student), ``borrowed_books``, ``loan_history``, ``student_fines``,
     ``latest_notifications`` and ``recommendations``. With ``t.for_student(...)``, only that student's.
     """
-    owed = outstanding_balance(t).select("student_id", money(F.col("outstanding_total")).alias("outstanding_total"))
-    summary = borrow_allowance(t, as_of, policy).join(owed.dropDuplicates(["student_id"]), "student_id")
+    held = materialize(held_loans(t, as_of, policy), "held_loans")
+    loans = materialize(loans_of_students(t), "loan_history")
+    fines = materialize(fines_of_students(t, loans), "student_fines")
+    owed = outstanding_balance(t, fines).select("student_id", money(F.col("outstanding_total")).alias("outstanding_total"))
+    summary = borrow_allowance(t, as_of, policy, held).join(owed.dropDuplicates(["student_id"]), "student_id")
     item = F.struct(
         F.col("university_id").alias("universityId"),
         F.col("active_borrow_count").alias("activeBorrowCount"),
@@ -63,9 +70,9 @@ def account_items(t: Tables, as_of: datetime | str | None = None, policy: Policy
         "student_id", "university_id", F.lit("summary").alias("section"), F.lit(1).alias("position"), F.to_json(item, JSON_FORMAT).alias("item")
     )
     for section, rows in {
-        "borrowed_books": borrowed_books(t, as_of, policy),
-        "loan_history": loan_history(t),
-        "student_fines": student_fines(t),
+        "borrowed_books": borrowed_books(t, as_of, policy, held),
+        "loan_history": loan_history(t, loans),
+        "student_fines": student_fines(t, fines),
         "latest_notifications": latest_notifications(t),
     }.items():
         items = items.unionByName(_items(rows, section))

@@ -73,3 +73,9 @@ def test_candidates_are_grouped_without_their_texts(spark, sf0001):
     plan = r.recommendations(read_tables(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
     grouped = re.findall(r"Aggregate \[student_id[^\]]*\]", plan)
     assert grouped and not any("title" in keys for keys in grouped)
+
+
+@pytest.mark.parametrize("fn,sql", CASES[1:3], ids=["loan_history", "student_fines"])
+def test_histories_split_across_tasks_have_the_same_positions(spark, sf0001, monkeypatch, fn, sql):
+    monkeypatch.setattr(a, "LONG_HISTORY", 20)
+    assert_same(fn(read_tables(spark, sf0001)), sf0001, sql)

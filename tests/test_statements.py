@@ -67,3 +67,8 @@ def test_only_what_json_forbids_is_escaped(spark):
     rows = spark.createDataFrame([("s", "u", 1, odd, None)], "student_id string, university_id string, position int, some_title string, due_at timestamp")
     item = statements._items(rows, "x").first().item
     assert item == '{"someTitle":"a \\"b\\" \\\\ /é\\n\\t\\u0001 </","dueAt":null}'
+
+
+def test_loans_and_fines_are_not_read_again_for_each_section(spark, sf0001):
+    items = statements.account_items(read_tables(spark, sf0001))
+    assert not [file for file in items.inputFiles() if "/loans.parquet" in file or "/fines.parquet" in file]
